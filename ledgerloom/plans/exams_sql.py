@@ -36,6 +36,11 @@ fin AS (
   FROM d WHERE d.status = 'accepted')
 """
 
+def decided_over(calls: str) -> str:
+    """The decided-results prelude over another calls relation."""
+    return _DECIDED.replace("FROM exam_calls c", f"FROM {calls} c")
+
+
 RECORD_RESULTS_SQL = _DECIDED + "SELECT seq, status, error_code, result_id, grade FROM d"
 
 EXAM_RESULTS_SQL = _DECIDED + "SELECT * FROM fin"
