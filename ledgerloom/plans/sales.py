@@ -36,8 +36,19 @@ from ledgerloom.sources.tables import write_table
 TOTAL = "decimal(38,2)"
 
 
-def _well_formed(lines: DataFrame) -> DataFrame:
-    return with_parsed(lines).where(F.col("_well_formed"))
+def _typed_lines(lines: DataFrame, fields: dict) -> DataFrame:
+    """(file_name, line_no, *fields) for every well-formed line.
+
+    The line is parsed once into ``_probe``; the well-formedness test and every field read use
+    that value inside one generator, which yields the typed row or nothing. (A filter would be
+    pushed below the parse by the optimizer and parse each line again.)
+    """
+    parsed = with_parsed(lines)
+    p = F.col("_probe")
+    row = F.struct(*[fn(p).alias(name) for name, fn in fields.items()])
+    return parsed.select(
+        "file_name", "line_no", F.inline(F.when(F.col("_well_formed"), F.array(row)))
+    )
 
 
 # ---------------------------------------------------------------- staging
@@ -45,32 +56,26 @@ def _well_formed(lines: DataFrame) -> DataFrame:
 
 def staged_customers(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Typed customers, one row per well-formed line, repeats kept."""
-    p = F.col("_probe")
-    return _well_formed(lines).select(
-        "file_name",
-        "line_no",
-        json_id(p, "customer_id").alias("customer_id"),
-        json_text(p, "name").alias("name"),
-        json_text(p, "email").alias("email"),
-        json_text(p, "country").alias("country"),
-        json_timestamp(p, "created_at").alias("created_at"),
-        F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
-    )
+    typed = _typed_lines(lines, {
+        "customer_id": lambda p: json_id(p, "customer_id"),
+        "name": lambda p: json_text(p, "name"),
+        "email": lambda p: json_text(p, "email"),
+        "country": lambda p: json_text(p, "country"),
+        "created_at": lambda p: json_timestamp(p, "created_at"),
+    })
+    return typed.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
 
 
 def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Typed transaction lines; the line total is the line's own quantity times its price."""
-    p = F.col("_probe")
-    typed = _well_formed(lines).select(
-        "file_name",
-        "line_no",
-        json_id(p, "transaction_id").alias("transaction_id"),
-        json_id(p, "customer_id").alias("customer_id"),
-        json_id(p, "product_id").alias("product_id"),
-        json_rounded(p, "quantity", 0).try_cast("bigint").alias("quantity"),
-        json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)").alias("unit_price"),
-        json_date(p, "transaction_date").alias("transaction_date"),
-    )
+    typed = _typed_lines(lines, {
+        "transaction_id": lambda p: json_id(p, "transaction_id"),
+        "customer_id": lambda p: json_id(p, "customer_id"),
+        "product_id": lambda p: json_id(p, "product_id"),
+        "quantity": lambda p: json_rounded(p, "quantity", 0).try_cast("bigint"),
+        "unit_price": lambda p: json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)"),
+        "transaction_date": lambda p: json_date(p, "transaction_date"),
+    })
     return typed.select(
         "file_name",
         "line_no",
@@ -89,17 +94,14 @@ def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
 
 def staged_products(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Typed products, one row per well-formed line; a product listed twice gives two rows."""
-    p = F.col("_probe")
-    return _well_formed(lines).select(
-        "file_name",
-        "line_no",
-        json_id(p, "product_id").alias("product_id"),
-        json_text(p, "product_name").alias("product_name"),
-        json_text(p, "category").alias("category"),
-        json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)").alias("unit_price"),
-        json_id(p, "supplier_id").alias("supplier_id"),
-        F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
-    )
+    typed = _typed_lines(lines, {
+        "product_id": lambda p: json_id(p, "product_id"),
+        "product_name": lambda p: json_text(p, "product_name"),
+        "category": lambda p: json_text(p, "category"),
+        "unit_price": lambda p: json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)"),
+        "supplier_id": lambda p: json_id(p, "supplier_id"),
+    })
+    return typed.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
 
 
 def staging_checks(customers: DataFrame, transactions: DataFrame, products: DataFrame) -> DataFrame:

@@ -13,9 +13,18 @@ FEEDS = {"customers": "customer_feed", "transactions": "txn_feed", "products": "
 LINE_COLUMNS = ["file_name", "line_no", "raw_data"]
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over every core when it has fewer partitions than the cluster has cores
+    (a file with few row groups); large inputs already have more and pass unchanged."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
     """All lines of one feed with the declared line schema."""
-    df = read_table(spark, root, FEEDS[feed])
+    df = spread(read_table(spark, root, FEEDS[feed]))
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),
@@ -41,5 +50,7 @@ def with_parsed(lines: DataFrame) -> DataFrame:
 
 
 def malformed(lines: DataFrame) -> DataFrame:
-    """Lines that are not exactly one JSON object."""
-    return with_parsed(lines).where(~F.col("_well_formed")).drop("_probe", "_well_formed")
+    """Lines that are not exactly one JSON object. The test runs once per line over the parsed
+    value inside a generator, so the optimizer cannot re-parse the line in a pushed filter."""
+    row = F.struct(*[F.col(c).alias(c) for c in lines.columns])
+    return with_parsed(lines).select(F.inline(F.when(~F.col("_well_formed"), F.array(row))))
