@@ -149,14 +149,30 @@ def sales_fact(transactions: DataFrame, customers: DataFrame, products: DataFram
 
 def customer_summary(customers: DataFrame, transactions: DataFrame) -> DataFrame:
     """Lifetime transactions, value and last purchase per customer version; customers who never
-    bought are kept with 0, NULL, NULL."""
-    t = transactions.select("customer_id", "transaction_id", "transaction_total", "transaction_date")
-    c = customers.select("customer_id", "name", "email", "country", "created_at")
-    joined = c.join(t, "customer_id", "left")
-    return joined.groupBy("customer_id", "name", "email", "country", "created_at").agg(
-        F.count_distinct("transaction_id").alias("lifetime_transactions"),
-        F.sum("transaction_total").cast(TOTAL).alias("lifetime_value"),
-        F.max("transaction_date").alias("last_purchase_date"),
+    bought are kept with 0, NULL, NULL.
+
+    Transactions are reduced to one row per customer first (partial aggregation, so the hot
+    customer costs nothing extra), then joined to the customer versions. A version staged k
+    times pairs with every line k times, so its value is k times the customer's line total.
+    """
+    per_customer = (
+        transactions.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id")
+        .agg(
+            F.count_distinct("transaction_id").alias("_txns"),
+            F.sum("transaction_total").alias("_value"),
+            F.max("transaction_date").alias("_last"),
+        )
+    )
+    versions = customers.groupBy("customer_id", "name", "email", "country", "created_at").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
+    j = versions.join(per_customer, "customer_id", "left")
+    return j.select(
+        "customer_id", "name", "email", "country", "created_at",
+        F.coalesce(F.col("_txns"), F.lit(0)).cast("bigint").alias("lifetime_transactions"),
+        (F.col("_value") * F.col("_copies")).cast(TOTAL).alias("lifetime_value"),
+        F.col("_last").alias("last_purchase_date"),
     )
 
 

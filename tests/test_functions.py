@@ -110,3 +110,10 @@ def test_sql_functions(spark):
         "SELECT payroll_tax(50000.01) AS t, stock_status(20) AS s, exam_grade(45, 50) AS g"
     ).first()
     assert r.t == Decimal("10000.00200000") and r.s == "Low Stock" and r.g == "A+"
+
+
+def test_days_before_keeps_time(spark):
+    from ledgerloom.functions.dates import days_before
+
+    df = spark.createDataFrame([(dt.datetime(2024, 3, 5, 10, 0, 7),)], "t timestamp_ntz")
+    assert df.select(days_before(F.col("t"), 300)).first()[0] == dt.datetime(2023, 5, 10, 10, 0, 7)
