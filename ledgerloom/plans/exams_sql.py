@@ -73,3 +73,12 @@ SELECT c.seq, c.marks, s.max_marks, {_GRADE} AS grade
 FROM exam_calls c JOIN subjects s ON c.subject_id = s.subject_id
 WHERE c.call_type = 'RESULT' AND s.max_marks IS DISTINCT FROM 0
 """
+
+CORRECTION_OUTCOMES_SQL = _DECIDED + """, o AS (
+  SELECT c.seq, c.target_seq,
+    CASE WHEN t.seq IS NULL THEN 'no_target' WHEN t.call_type <> 'RESULT' THEN 'target_not_result'
+         WHEN d.status = 'refused' THEN 'target_refused' WHEN c.target_seq >= c.seq THEN 'target_later' END AS reason
+  FROM exam_calls c LEFT JOIN exam_calls t ON t.seq = c.target_seq LEFT JOIN d ON d.seq = c.target_seq
+  WHERE c.call_type = 'CORRECT')
+SELECT seq, target_seq, CASE WHEN reason IS NULL THEN 'applied' ELSE 'ignored' END AS status, reason FROM o
+"""
