@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.operators.numbering import dense_number
+
 
 def orphans(child: DataFrame, child_table: str, key: str, fk: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-NULL ``fk`` matches no ``parent_key``; NULL always passes."""
@@ -68,11 +70,10 @@ def union_all(parts: Sequence[DataFrame]) -> DataFrame:
 
 
 def first_wins(rows: DataFrame, key: str, order: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (kept, repeats): per ``key`` the first row in ``order`` is kept and
-    later rows are repeats. The winner per key is found with a map-side ``min_by``."""
-    order_struct = F.struct(*order)
-    winners = rows.groupBy(key).agg(F.min(order_struct).alias("_first"))
-    j = rows.join(winners, key, "inner").withColumn("_is_first", order_struct == F.col("_first"))
-    kept = j.where(F.col("_is_first")).drop("_first", "_is_first")
-    repeats = j.where(~F.col("_is_first")).drop("_first", "_is_first")
+    """Split rows into (kept, repeats): per ``key`` the first row in ``order`` is kept and every
+    later row, identical copies included, is a repeat. Rows are ranked within their key by
+    ``dense_number``, which spreads a key holding most of the rows over many tasks."""
+    ranked = dense_number(rows, [*order], "_rank", partition_by=[key])
+    kept = ranked.where(F.col("_rank") == 1).drop("_rank")
+    repeats = ranked.where(F.col("_rank") > 1).drop("_rank")
     return kept, repeats

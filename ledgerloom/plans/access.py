@@ -107,48 +107,71 @@ def expand_grants(grants: DataFrame, objects: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def readable_tables(closure: DataFrame, expanded: DataFrame, objects: DataFrame) -> DataFrame:
-    """(user_name, database_name, schema_name, table_name): SELECT on the table plus USAGE on its
-    schema and its database, each through any role the user holds."""
-    user_privs = closure.join(expanded, "role_name").select("user_name", "privilege", "object_type", "object_name")
+def role_profiles(closure: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Group users by the exact set of (role, depth) they hold.
+
+    Returns (user_profile(user_name, profile), profile_roles(profile, role_name, depth)).
+    Users with the same roles have the same access, so access is worked out once per profile;
+    a user's role set is bounded by the number of roles, not by the data.
+    """
+    per_user = closure.groupBy("user_name").agg(
+        F.array_sort(F.collect_set(F.struct("role_name", "depth"))).alias("profile")
+    )
+    profile_roles = (
+        per_user.select("profile").distinct()
+        .select("profile", F.explode("profile").alias("r"))
+        .select("profile", F.col("r.role_name").alias("role_name"), F.col("r.depth").alias("depth"))
+    )
+    return per_user, profile_roles
+
+
+def _profile_tables(profile_roles: DataFrame, expanded: DataFrame, objects: DataFrame) -> DataFrame:
+    privs = profile_roles.join(expanded, "role_name").select("profile", "role_name", "depth", "privilege", "object_type", "object_name")
     tables = objects.where(F.col("object_type") == "TABLE").select(
         F.col("object_name").alias("table_name"), F.col("parent").alias("schema_name")
     )
     schemas = objects.where(F.col("object_type") == "SCHEMA").select(
         F.col("object_name").alias("schema_name"), F.col("parent").alias("database_name")
     )
-    sel = user_privs.where((F.col("privilege") == "SELECT") & (F.col("object_type") == "TABLE")).select(
-        "user_name", F.col("object_name").alias("table_name")
-    ).distinct()
-    usage = user_privs.where(F.col("privilege") == "USAGE")
+    sel = (
+        privs.where((F.col("privilege") == "SELECT") & (F.col("object_type") == "TABLE"))
+        .groupBy("profile", F.col("object_name").alias("table_name"))
+        .agg(
+            F.array_sort(F.collect_set("role_name")).alias("select_via"),
+            F.min("depth").alias("min_depth"),
+        )
+    )
+    usage = privs.where(F.col("privilege") == "USAGE")
     schema_usage = usage.where(F.col("object_type") == "SCHEMA").select(
-        "user_name", F.col("object_name").alias("schema_name")
+        "profile", F.col("object_name").alias("schema_name")
     )
     db_usage = usage.where(F.col("object_type") == "DATABASE").select(
-        "user_name", F.col("object_name").alias("database_name")
+        "profile", F.col("object_name").alias("database_name")
     )
     return (
         sel.join(tables, "table_name")
         .join(schemas, "schema_name")
-        .join(schema_usage, ["user_name", "schema_name"], "left_semi")
-        .join(db_usage, ["user_name", "database_name"], "left_semi")
-        .select("user_name", "database_name", "schema_name", "table_name")
+        .join(schema_usage, ["profile", "schema_name"], "left_semi")
+        .join(db_usage, ["profile", "database_name"], "left_semi")
     )
 
 
+def readable_tables(closure: DataFrame, expanded: DataFrame, objects: DataFrame) -> DataFrame:
+    """(user_name, database_name, schema_name, table_name): SELECT on the table plus USAGE on its
+    schema and its database, each through any role the user holds."""
+    per_user, profile_roles = role_profiles(closure)
+    readable = _profile_tables(profile_roles, expanded, objects)
+    return per_user.join(readable, "profile").select("user_name", "database_name", "schema_name", "table_name")
+
+
 def access_report(closure: DataFrame, expanded: DataFrame, objects: DataFrame) -> DataFrame:
     """Readable tables per user with the roles that carry the SELECT and the fewest
     inheritance steps to one of them."""
-    readable = readable_tables(closure, expanded, objects)
-    via = (
-        closure.join(expanded.where(F.col("privilege") == "SELECT"), "role_name")
-        .select("user_name", F.col("object_name").alias("table_name"), "role_name", "depth")
-        .groupBy("user_name", "table_name")
-        .agg(F.array_sort(F.collect_set("role_name")).alias("select_via"), F.min("depth").alias("min_depth"))
-    )
-    return readable.join(via, ["user_name", "table_name"]).select(
+    per_user, profile_roles = role_profiles(closure)
+    readable = _profile_tables(profile_roles, expanded, objects)
+    return per_user.join(readable, "profile").select(
         "user_name", "database_name", "schema_name", "table_name",
-        F.array_join("select_via", ",").alias("select_via"), "min_depth",
+        F.array_join("select_via", ",").alias("select_via"), F.col("min_depth").cast("bigint").alias("min_depth"),
     )
 
 

@@ -180,3 +180,22 @@ def test_sales_scenario(spark, scratch):
     assert spark.read.parquet(f"{scratch}/wh/audit/load_audit").count() == 10
     assert spark.read.parquet(f"{scratch}/wh/staging/customers").count() == 5
     assert spark.table("vw_daily_sales").count() == 2
+
+
+def test_roster_refuses_repeats_and_overlong_values(spark):
+    from ledgerloom.plans.roster import add_students, roster_lines
+
+    # Made-up roster rows for the test.
+    rows = spark.createDataFrame(
+        [(1, "Aman", "CSE", Decimal(78)), (1, "Aman", "CSE", Decimal(78)), (2, "R" * 51, "ECE", Decimal(82)),
+         (2, "Riya", "ECE", Decimal(82)), (None, "Nobody", "ME", Decimal(1)), (3, "Karan", "Ü" * 16, Decimal(69)),
+         (4, None, None, None)],
+        "stu_id long, stu_name string, stu_dept string, marks decimal(10,2)",
+    )
+    stored, refused = add_students(rows, AS_OF)
+    assert sorted(r.stu_id for r in stored.collect()) == [1, 2, 4]
+    reasons = sorted((r.stu_id or 0, r.reason) for r in refused.collect())
+    assert reasons == [(0, "NULL_KEY"), (1, "DUPLICATE_KEY"), (2, "NAME_TOO_LONG"), (3, "DEPT_TOO_LONG")]
+    lines = {r.stu_id: r.line for r in roster_lines(stored).collect()}
+    assert lines[1] == "1 | Aman | CSE | 78 | 05-MAR-2024"
+    assert lines[4] == "4 |  |  |  | 05-MAR-2024"
