@@ -22,6 +22,8 @@ def _with_chunks(df: DataFrame, order: Column, chunks: int | None) -> DataFrame:
     d = df.withColumn(_ORD, order.cast("double"))
     probs = [i / n for i in range(1, n)]
     cuts = sorted(set(d.approxQuantile(_ORD, probs, 1.0 / (4 * n)))) if probs else []
+    if not cuts:  # empty input or a single order value: one chunk
+        return d.withColumn(_CHUNK, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
     d = Bucketizer(splits=splits, inputCol=_ORD, outputCol=_CHUNK, handleInvalid="keep").transform(d)
     return d.withColumn(_CHUNK, F.col(_CHUNK).cast("int"))

@@ -17,8 +17,8 @@ from ledgerloom.functions.rules import AMOUNT, house_rent_allowance, net_salary,
 from ledgerloom.functions.text import day_month_year, fit, lakh_grouped, pad_left, plain_number, text_or_empty
 from ledgerloom.operators.numbering import dense_number
 from ledgerloom.operators.scan import running_last
-from ledgerloom.plans.reports import assemble, header_lines
-from ledgerloom.sources.tables import read_table, write_table
+from ledgerloom.plans.reports import assemble, header_lines, write_report_files
+from ledgerloom.sources.tables import read_table, store, write_table
 
 RESET_NOTICE = "⚠ Payroll reset for Employee ID "
 
@@ -224,10 +224,12 @@ def payslips_issued(spark: SparkSession, root: str) -> DataFrame:
     return _issued(spark, root)[1]
 
 
-def salary_audit(spark: SparkSession, root: str, actor="default") -> DataFrame:
-    """Salary audit rows of all raises of known employees."""
+def salary_audit(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:
+    """Salary audit rows of all raises of known employees, appended to the audit table."""
     employees, calls = _inputs(spark, root)
-    return salary_changes(replayed_calls(employees, calls), resolve_actor(spark, actor))
+    rows = salary_changes(replayed_calls(employees, calls), resolve_actor(spark, actor)).checkpoint(eager=True)
+    store(rows, run_dir(spark, "payroll", out_dir), "salary_audit", mode="append")
+    return rows
 
 
 def payroll_reset_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -236,14 +238,17 @@ def payroll_reset_notices(spark: SparkSession, root: str) -> DataFrame:
     return reset_notices(replayed, issued)
 
 
-def employees_after_raises(spark: SparkSession, root: str) -> DataFrame:
-    """The employee master after the raises."""
-    return employees_updated(*_inputs(spark, root))
+def employees_after_raises(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The employee master after the raises, written as a new snapshot."""
+    return store(employees_updated(*_inputs(spark, root)), run_dir(spark, "payroll", out_dir), "employees")
 
 
-def payroll_call_outcomes(spark: SparkSession, root: str) -> DataFrame:
-    """Outcome of every payroll call."""
-    return call_outcomes(*_inputs(spark, root))
+def payroll_call_outcomes(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Outcome of every payroll call; refused calls go to a reject table."""
+    base = run_dir(spark, "payroll", out_dir)
+    outcomes = store(call_outcomes(*_inputs(spark, root)), base, "call_outcomes")
+    store(outcomes.where(F.col("status") == "refused"), base, "refused_calls")
+    return outcomes
 
 
 def payroll_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -252,11 +257,15 @@ def payroll_messages(spark: SparkSession, root: str) -> DataFrame:
     return call_messages(replayed, issued)
 
 
-def department_salary_report(spark: SparkSession, root: str) -> DataFrame:
-    """Salary report lines of every department."""
+def department_salary_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Salary report lines of every department, each report also written as one text file."""
     employees, _ = _inputs(spark, root)
     _, issued = _issued(spark, root)
-    return department_lines(read_table(spark, root, "departments"), employees, surviving_payslips(issued))
+    lines = department_lines(read_table(spark, root, "departments"), employees, surviving_payslips(issued))
+    base = run_dir(spark, "payroll", out_dir)
+    lines = store(lines, base, "department_report_lines")
+    write_report_files(lines, "department_id", f"{base}/department_reports")
+    return lines
 
 
 def payroll_batch(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:

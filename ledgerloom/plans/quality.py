@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerloom.operators.quality import key_violations, orphans, overlong, union_all
-from ledgerloom.sources.tables import read_table, write_table
+from ledgerloom.context import run_dir
+from ledgerloom.sources.tables import read_table, store
 
 # Foreign keys: (child table, child key column, fk column, parent table, parent key column).
 FOREIGN_KEYS = [
@@ -41,8 +42,8 @@ MASTER_KEYS = [
 ]
 
 
-def _maybe_write(df: DataFrame, out_dir: str | None) -> DataFrame:
-    return write_table(df, out_dir) if out_dir else df
+def _violations(df: DataFrame, out_dir: str | None, table: str) -> DataFrame:
+    return store(df, run_dir(df.sparkSession, "quality", out_dir), table)
 
 
 def orphan_keys(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -51,13 +52,13 @@ def orphan_keys(spark: SparkSession, root: str, out_dir: str | None = None) -> D
         orphans(read_table(spark, root, c), c, k, fk, read_table(spark, root, p), pk)
         for c, k, fk, p, pk in FOREIGN_KEYS
     ]
-    return _maybe_write(union_all(parts), out_dir)
+    return _violations(union_all(parts), out_dir, "orphan_keys")
 
 
 def column_bounds_check(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Text values longer than their declared width in UTF-8 bytes."""
     parts = [overlong(read_table(spark, root, t), t, k, c, n) for t, k, c, n in TEXT_WIDTHS]
-    return _maybe_write(union_all(parts), out_dir)
+    return _violations(union_all(parts), out_dir, "column_bounds")
 
 
 def master_key_checks(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -68,4 +69,4 @@ def master_key_checks(spark: SparkSession, root: str, out_dir: str | None = None
         parts.append(key_violations(df, table, key))
         if name:
             parts.append(key_violations(df, table, name, empty_is_null=True))
-    return _maybe_write(union_all(parts), out_dir)
+    return _violations(union_all(parts), out_dir, "master_keys")

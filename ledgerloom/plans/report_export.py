@@ -12,35 +12,16 @@ from pyspark.sql import functions as F
 
 from ledgerloom.context import run_dir
 from ledgerloom.plans import exams, inventory, payroll
-
-
-def write_report_files(lines: DataFrame, key: str, folder: str) -> DataFrame:
-    """Write (key, line_no, line) rows as one text file per key under ``folder``; returns
-    (report_key, line_count) read back from the files."""
-    spark = lines.sparkSession
-    (
-        lines.select(F.col(key).alias("report_key"), "line_no", "line")
-        .repartition("report_key")
-        .sortWithinPartitions("report_key", "line_no")
-        .select("report_key", "line")
-        .write.mode("overwrite")
-        .partitionBy("report_key")
-        .option("encoding", "UTF-8")
-        .text(folder)
-    )
-    stored = spark.read.text(folder)
-    return stored.groupBy(F.col("report_key").cast("bigint").alias("report_key")).agg(
-        F.count(F.lit(1)).alias("line_count")
-    )
+from ledgerloom.plans.reports import write_report_files
 
 
 def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Department salary reports, category stock reports and student report cards, each report
     in its own file under a folder per report type. Returns (report, report_key, line_count)."""
     base = run_dir(spark, "reports", out_dir)
-    departments = payroll.department_salary_report(spark, root)
-    categories = inventory.category_stock_report(spark, root)
-    students = exams.student_report_card(spark, root)
+    departments = payroll.department_salary_report(spark, root, out_dir=f"{base}/_lines")
+    categories = inventory.category_stock_report(spark, root, out_dir=f"{base}/_lines")
+    students = exams.student_report_card(spark, root, out_dir=f"{base}/_lines")
     parts = [
         write_report_files(departments, "department_id", f"{base}/department").select(
             F.lit("department").alias("report"), "report_key", "line_count"

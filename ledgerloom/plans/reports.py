@@ -1,5 +1,9 @@
 """Printable reports as ordered lines: (report key, line_no, line).
 
+Each report can be written as one text file (``write_report_files``): lines are repartitioned
+by report key and sorted by line number inside each task, then written with ``partitionBy``,
+so every report lands in its own folder as a single file with its lines in order.
+
 A report is a blank line, a rule, a title, the rule, column headings, a dashed line, the body
 and the rule again. Headers come from the parent table, so a report without body lines still
 has its seven lines. Body lines are numbered per report by ``dense_number``, which spreads a
@@ -56,3 +60,23 @@ def assemble(
         )
     )
     return heads.unionByName(body_lines).unionByName(footer)
+
+
+def write_report_files(lines: DataFrame, key: str, folder: str) -> DataFrame:
+    """Write (key, line_no, line) rows as one text file per key under ``folder``; returns
+    (report_key, line_count) read back from the files."""
+    spark = lines.sparkSession
+    (
+        lines.select(F.col(key).alias("report_key"), "line_no", "line")
+        .repartition("report_key")
+        .sortWithinPartitions("report_key", "line_no")
+        .select("report_key", "line")
+        .write.mode("overwrite")
+        .partitionBy("report_key")
+        .option("encoding", "UTF-8")
+        .text(folder)
+    )
+    stored = spark.read.text(folder)
+    return stored.groupBy(F.col("report_key").cast("bigint").alias("report_key")).agg(
+        F.count(F.lit(1)).alias("line_count")
+    )

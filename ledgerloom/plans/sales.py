@@ -31,7 +31,7 @@ from ledgerloom.functions.json_fields import (
 from ledgerloom.functions.numbers import rounded_ratio
 from ledgerloom.functions.rules import value_segment
 from ledgerloom.sources.feeds import FEEDS, LINE_COLUMNS, all_feed_lines, feed_lines, malformed, with_parsed
-from ledgerloom.sources.tables import write_table
+from ledgerloom.sources.tables import store, write_table
 
 TOTAL = "decimal(38,2)"
 
@@ -313,31 +313,29 @@ def _staged(spark: SparkSession, root: str, as_of) -> tuple[DataFrame, DataFrame
     )
 
 
-def feed_json_check(spark: SparkSession, root: str, quarantine_dir: str | None = None) -> DataFrame:
-    """Lines of the three feeds that are not exactly one JSON object, written to a quarantine
-    table when ``quarantine_dir`` is given."""
+def feed_json_check(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Lines of the three feeds that are not exactly one JSON object, written to the
+    quarantine table ``<out_dir>/quarantine/feed_lines``."""
     bad = malformed(all_feed_lines(spark, root))
-    if quarantine_dir:
-        return write_table(bad, quarantine_dir)
-    return bad
+    return store(bad, run_dir(spark, "sales", out_dir), "quarantine/feed_lines")
 
 
 def stage_customers(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
-    """Staged customers; written to ``out_dir`` when given."""
+    """Staged customers, written to ``<out_dir>/staging/customers``."""
     df = staged_customers(feed_lines(spark, root, "customers"), resolve_as_of(spark, as_of))
-    return write_table(df, out_dir) if out_dir else df
+    return store(df, run_dir(spark, "sales", out_dir), "staging/customers")
 
 
 def stage_transactions(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
-    """Staged transaction lines; written to ``out_dir`` when given."""
+    """Staged transaction lines, written to ``<out_dir>/staging/transactions``."""
     df = staged_transactions(feed_lines(spark, root, "transactions"), resolve_as_of(spark, as_of))
-    return write_table(df, out_dir) if out_dir else df
+    return store(df, run_dir(spark, "sales", out_dir), "staging/transactions")
 
 
 def stage_products(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
-    """Staged products; written to ``out_dir`` when given."""
+    """Staged products, written to ``<out_dir>/staging/products``."""
     df = staged_products(feed_lines(spark, root, "products"), resolve_as_of(spark, as_of))
-    return write_table(df, out_dir) if out_dir else df
+    return store(df, run_dir(spark, "sales", out_dir), "staging/products")
 
 
 def staging_validation(spark: SparkSession, root: str, as_of="default") -> DataFrame:
@@ -346,35 +344,39 @@ def staging_validation(spark: SparkSession, root: str, as_of="default") -> DataF
 
 
 def fact_sales(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
-    """The production sales fact; written to ``out_dir`` when given."""
+    """The production sales fact, written to ``<out_dir>/production/fact_sales``."""
     c, t, p = _staged(spark, root, as_of)
-    df = sales_fact(t, c, p)
-    return write_table(df, out_dir) if out_dir else df
+    return store(sales_fact(t, c, p), run_dir(spark, "sales", out_dir), "production/fact_sales")
 
 
 def dim_customers(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
-    """The production customer summary; written to ``out_dir`` when given."""
+    """The production customer summary, written to ``<out_dir>/production/dim_customers``."""
     c, t, _ = _staged(spark, root, as_of)
-    df = customer_summary(c, t)
-    return write_table(df, out_dir) if out_dir else df
+    return store(customer_summary(c, t), run_dir(spark, "sales", out_dir), "production/dim_customers")
 
 
 def daily_sales(spark: SparkSession, root: str, as_of="default") -> DataFrame:
     """Daily sales over the fact, newest day first."""
     c, t, p = _staged(spark, root, as_of)
-    return daily_sales_view(sales_fact(t, c, p))
+    view = daily_sales_view(sales_fact(t, c, p))
+    view.createOrReplaceTempView("vw_daily_sales")
+    return view
 
 
 def top_products(spark: SparkSession, root: str, as_of="default") -> DataFrame:
     """Revenue and units per product and category, highest revenue first."""
     c, t, p = _staged(spark, root, as_of)
-    return top_products_view(sales_fact(t, c, p))
+    view = top_products_view(sales_fact(t, c, p))
+    view.createOrReplaceTempView("vw_top_products")
+    return view
 
 
 def customer_segments(spark: SparkSession, root: str, as_of="default") -> DataFrame:
     """Value segments of buying customers."""
     c, t, _ = _staged(spark, root, as_of)
-    return customer_segments_view(customer_summary(c, t))
+    view = customer_segments_view(customer_summary(c, t))
+    view.createOrReplaceTempView("vw_customer_segments")
+    return view
 
 
 def customer_segment_of(spark: SparkSession, root: str, as_of="default") -> DataFrame:

@@ -24,3 +24,8 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
 def as_long(df: DataFrame, *cols: str) -> DataFrame:
     """Widen integer key columns to bigint."""
     return df.withColumns({c: F.col(c).cast("bigint") for c in cols})
+
+
+def store(df: DataFrame, folder: str, table: str, mode: str = "overwrite") -> DataFrame:
+    """Write ``df`` as ``<folder>/<table>`` and return the stored rows."""
+    return write_table(df, f"{folder.rstrip('/')}/{table}", mode=mode)

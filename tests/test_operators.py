@@ -121,3 +121,10 @@ def test_unguarded_balance_goes_negative(spark):
     o = spark.createDataFrame([(1, 10)], "product_id long, quantity long")
     got = {r.seq: (r.balance_after, r.overdrawn) for r in unguarded_balances(m, o).collect()}
     assert got == {1: (2, False), 2: (-3, True), 3: (None, None), 4: (None, None)}
+
+
+def test_scans_on_empty_input(spark):
+    df = spark.createDataFrame([], "seq long, k long, v long")
+    assert running_sum(df, "k", "seq", "v", "s", "n").count() == 0
+    assert running_last(df, "k", "seq", "v", "l").count() == 0
+    assert dense_number(df, ["seq"], "n").count() == 0
