@@ -413,13 +413,23 @@ AUDIT_SCHEMA = StructType(
 )
 
 
-def sales_full_refresh(spark: SparkSession, root: str, as_of="default", out_dir: str | None = None) -> DataFrame:
+def _register(spark: SparkSession, base: str, layer: str, table: str) -> None:
+    """Name a written table ``<layer>.<table>`` in the session catalog (external Parquet)."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{base}/{layer}'")
+    spark.sql(f"DROP TABLE IF EXISTS {layer}.{table}")
+    spark.catalog.createTable(f"{layer}.{table}", path=f"{base}/{layer}/{table}", source="parquet")
+
+
+def sales_full_refresh(
+    spark: SparkSession, root: str, as_of="default", out_dir: str | None = None, catalog: bool = False
+) -> DataFrame:
     """Rebuild raw, staging and production from the feeds, define the three views and append
     one audit row per written table to the load-audit history. Layer tables are replaced; the
     audit history is appended to. Returns this run's audit rows.
 
     Each layer is written and read back before the next is built, so every later step reads
-    stored Parquet rather than recomputing the JSON parse.
+    stored Parquet rather than recomputing the JSON parse. With ``catalog`` the layer tables are
+    also named ``raw.*``, ``staging.*`` and ``production.*`` in the session catalog.
     """
     ts = resolve_as_of(spark, as_of)
     base = run_dir(spark, "sales", out_dir)
@@ -437,6 +447,8 @@ def sales_full_refresh(spark: SparkSession, root: str, as_of="default", out_dir:
             raise
         if audited:
             audit_rows.append((ts, stage, table, count, True))
+        if catalog:
+            _register(spark, base, stage, table)
         return stored
 
     raw = {f: _write("raw", FEEDS[f], feed_lines(spark, root, f), audited=False) for f in FEEDS}

@@ -150,3 +150,12 @@ SELECT r.file_name, r.line_no, r.customer_id, w.file_name AS first_file_name, w.
 FROM r JOIN r AS w ON r.customer_id = w.customer_id AND w.rn = 1
 WHERE r.rn > 1
 """
+
+REFRESH_AUDIT_SQL = _STAGED + f""", fact AS ({_FACT}), dim AS ({_DIM})
+SELECT TIMESTAMP '2024-03-05 10:00:00' AS load_timestamp, 'staging' AS stage_name, 'customers' AS table_name,
+  (SELECT count(*) FROM c) AS row_count, true AS success_indicator
+UNION ALL SELECT TIMESTAMP '2024-03-05 10:00:00', 'staging', 'transactions', (SELECT count(*) FROM t), true
+UNION ALL SELECT TIMESTAMP '2024-03-05 10:00:00', 'staging', 'products', (SELECT count(*) FROM p), true
+UNION ALL SELECT TIMESTAMP '2024-03-05 10:00:00', 'production', 'fact_sales', (SELECT count(*) FROM fact), true
+UNION ALL SELECT TIMESTAMP '2024-03-05 10:00:00', 'production', 'dim_customers', (SELECT count(*) FROM dim), true
+"""

@@ -176,8 +176,9 @@ def test_sales_scenario(spark, scratch):
     counts = {(a.stage_name, a.table_name): a.row_count for a in audit.collect()}
     assert counts == {("staging", "customers"): 5, ("staging", "transactions"): 6, ("staging", "products"): 2,
                       ("production", "fact_sales"): 3, ("production", "dim_customers"): 5}
-    sales.sales_full_refresh(spark, scratch, out_dir=f"{scratch}/wh")
+    sales.sales_full_refresh(spark, scratch, out_dir=f"{scratch}/wh", catalog=True)
     assert spark.read.parquet(f"{scratch}/wh/audit/load_audit").count() == 10
+    assert spark.table("production.fact_sales").count() == 3
     assert spark.read.parquet(f"{scratch}/wh/staging/customers").count() == 5
     assert spark.table("vw_daily_sales").count() == 2
 
