@@ -64,11 +64,16 @@ def assemble(
 
 def write_report_files(lines: DataFrame, key: str, folder: str) -> DataFrame:
     """Write (key, line_no, line) rows as one text file per key under ``folder``; returns
-    (report_key, line_count) read back from the files."""
+    (report_key, line_count), the lines written per report.
+
+    The shuffle gets an explicit partition count (several per core) so that adaptive execution
+    cannot coalesce thousands of small reports into one task that writes every file in turn.
+    """
     spark = lines.sparkSession
+    n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    keyed = lines.select(F.col(key).alias("report_key"), "line_no", "line").checkpoint(eager=True)
     (
-        lines.select(F.col(key).alias("report_key"), "line_no", "line")
-        .repartition("report_key")
+        keyed.repartition(n, "report_key")
         .sortWithinPartitions("report_key", "line_no")
         .select("report_key", "line")
         .write.mode("overwrite")
@@ -76,7 +81,6 @@ def write_report_files(lines: DataFrame, key: str, folder: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .text(folder)
     )
-    stored = spark.read.text(folder)
-    return stored.groupBy(F.col("report_key").cast("bigint").alias("report_key")).agg(
+    return keyed.groupBy(F.col("report_key").cast("bigint").alias("report_key")).agg(
         F.count(F.lit(1)).alias("line_count")
     )
