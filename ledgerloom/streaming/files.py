@@ -23,11 +23,23 @@ def file_lines_stream(spark: SparkSession, pattern: str, name_root: str, max_fil
     reader = spark.readStream.format("text").option("wholetext", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(pattern).where(F.length("value") > 0)
+    return split_lines(reader.load(pattern), name_root)
+
+
+def split_lines(files: DataFrame, name_root: str) -> DataFrame:
+    """Whole-file rows (``value``) split into (file_name, line_no, raw_data); ``file_name`` is
+    the path relative to ``name_root``. Empty files give no lines."""
     root = re.escape(_strip_scheme(name_root))
     path = F.url_decode(F.input_file_name())
     rel = F.regexp_extract(path, f"^.*?{root}/(.*)$", 1)
     body = F.regexp_replace(F.col("value"), r"\n$", "")
-    return files.select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "raw_data")).select(
-        "file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw_data"
+    return (
+        files.where(F.length("value") > 0)
+        .select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "raw_data"))
+        .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "raw_data")
     )
+
+
+def file_lines(spark: SparkSession, pattern: str, name_root: str) -> DataFrame:
+    """Every file matching ``pattern`` read once as a batch, split into numbered lines."""
+    return split_lines(spark.read.format("text").option("wholetext", "true").load(pattern), name_root)

@@ -200,3 +200,22 @@ def test_roster_refuses_repeats_and_overlong_values(spark):
     lines = {r.stu_id: r.line for r in roster_lines(stored).collect()}
     assert lines[1] == "1 | Aman | CSE | 78 | 05-MAR-2024"
     assert lines[4] == "4 |  |  |  | 05-MAR-2024"
+
+
+def test_feed_files_read_as_numbered_lines(spark, scratch):
+    import os
+
+    from ledgerloom.plans.sales import staged_customers
+    from ledgerloom.streaming.files import file_lines
+
+    # Made-up landing files for the test.
+    day = os.path.join(scratch, "landing", "customers", "2024-03-01")
+    os.makedirs(day)
+    with open(os.path.join(day, "customers_000001.json"), "w", encoding="utf-8") as fh:
+        fh.write('{"customer_id": 1, "name": "Ann"}\n{"customer_id": "2", "name": "Bo"}\n{"customer_id": 3, "na\n')
+    open(os.path.join(day, "customers_000002.json"), "w").close()
+    lines = file_lines(spark, f"{scratch}/landing/customers/*/*.json", scratch)
+    got = sorted((r.file_name, r.line_no) for r in lines.collect())
+    assert got == [("landing/customers/2024-03-01/customers_000001.json", i) for i in (1, 2, 3)]
+    staged = staged_customers(lines, AS_OF)
+    assert sorted(r.customer_id for r in staged.collect()) == [1, 2]
