@@ -1,9 +1,12 @@
 """Keyed running scans that stay parallel when one key holds most of the rows.
 
-A window partitioned by key sends every row of a key to one task. These scans first cut the
-order column into ranges (chunks) from approximate quantiles, run the window per (key, chunk),
-then carry each chunk's summary into the later chunks of the same key through a small
-per-(key, chunk) table. The result is exact: only the chunk boundaries are approximate.
+A window partitioned by key sends every row of a key to one task. These scans first count the
+rows per key (aggregated map-side). A key holding more than 1/chunks of all rows is hot; there
+can be at most ``chunks`` such keys, so their list is small by construction and is broadcast.
+Rows of ordinary keys take a plain per-key window. Rows of hot keys are cut into ranges of the
+order column (chunks, from approximate quantiles); the window runs per (key, chunk), and each
+chunk's summary is carried into the later chunks of its key through a small per-(key, chunk)
+table. The result is exact: only the chunk boundaries are approximate. Keys must not be NULL.
 """
 
 from __future__ import annotations
@@ -16,17 +19,27 @@ _ORD = "_sc_ord"
 _CHUNK = "_sc_chunk"
 
 
-def _with_chunks(df: DataFrame, order: Column, chunks: int | None) -> DataFrame:
+def _split_hot(df: DataFrame, key: str, order: Column, chunks: int | None) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary keys, rows of hot keys with a chunk column, or None if no key is hot)."""
     spark = df.sparkSession
     n = chunks or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     d = df.withColumn(_ORD, order.cast("double"))
+    per_key = d.groupBy(key).agg(F.count(F.lit(1)).alias("_sc_n"))
+    total = per_key.agg(F.sum("_sc_n")).first()[0] or 0
+    hot_keys = [r[0] for r in per_key.where(F.col("_sc_n") > total / n).select(key).collect()]
+    if not hot_keys:
+        return d, None
+    hot = spark.createDataFrame([(k,) for k in hot_keys], d.select(key).schema).withColumn("_sc_hot", F.lit(True))
+    flagged = d.join(F.broadcast(hot), key, "left")
+    cold = flagged.where(F.col("_sc_hot").isNull()).drop("_sc_hot")
+    hot_rows = flagged.where(F.col("_sc_hot").isNotNull()).drop("_sc_hot")
     probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(d.approxQuantile(_ORD, probs, 1.0 / (4 * n)))) if probs else []
-    if not cuts:  # empty input or a single order value: one chunk
-        return d.withColumn(_CHUNK, F.lit(0))
+    cuts = sorted(set(hot_rows.approxQuantile(_ORD, probs, 1.0 / (4 * n))))
+    if not cuts:
+        return cold, hot_rows.withColumn(_CHUNK, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
-    d = Bucketizer(splits=splits, inputCol=_ORD, outputCol=_CHUNK, handleInvalid="keep").transform(d)
-    return d.withColumn(_CHUNK, F.col(_CHUNK).cast("int"))
+    hot_rows = Bucketizer(splits=splits, inputCol=_ORD, outputCol=_CHUNK, handleInvalid="keep").transform(hot_rows)
+    return cold, hot_rows.withColumn(_CHUNK, F.col(_CHUNK).cast("int"))
 
 
 def running_sum(
@@ -42,12 +55,19 @@ def running_sum(
     over this and all earlier rows, and how many of those rows had a NULL ``value``."""
     order_c = F.col(order) if isinstance(order, str) else order
     v = F.col(value) if isinstance(value, str) else value
-    d = _with_chunks(df.withColumn("_sc_v", v), order_c, chunks)
-    inc = Window.partitionBy(key, _CHUNK).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, 0)
+    cold, hot = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks)
     vz = F.coalesce(F.col("_sc_v"), F.lit(0))
     vn = F.col("_sc_v").isNull().cast("long")
-    d = d.withColumn("_sc_s", F.sum(vz).over(inc)).withColumn("_sc_n", F.sum(vn).over(inc))
-    totals = d.groupBy(key, _CHUNK).agg(F.sum(vz).alias("_sc_ts"), F.sum(vn).alias("_sc_tn"))
+    drop = ["_sc_v", _ORD, _CHUNK]
+
+    whole = Window.partitionBy(key).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, 0)
+    out = cold.withColumns({sum_col: F.sum(vz).over(whole), nulls_col: F.sum(vn).over(whole).cast("bigint")})
+    if hot is None:
+        return out.drop(*drop)
+
+    inc = Window.partitionBy(key, _CHUNK).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, 0)
+    h = hot.withColumn("_sc_s", F.sum(vz).over(inc)).withColumn("_sc_n", F.sum(vn).over(inc))
+    totals = hot.groupBy(key, _CHUNK).agg(F.sum(vz).alias("_sc_ts"), F.sum(vn).alias("_sc_tn"))
     prev = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(
         key,
@@ -55,13 +75,13 @@ def running_sum(
         F.coalesce(F.sum("_sc_ts").over(prev), F.lit(0)).alias("_sc_cs"),
         F.coalesce(F.sum("_sc_tn").over(prev), F.lit(0)).alias("_sc_cn"),
     )
-    out = d.join(carry, [key, _CHUNK], "inner")
-    return out.withColumns(
+    h = h.join(carry, [key, _CHUNK], "inner").withColumns(
         {
             sum_col: F.col("_sc_s") + F.col("_sc_cs"),
             nulls_col: (F.col("_sc_n") + F.col("_sc_cn")).cast("bigint"),
         }
-    ).drop("_sc_v", "_sc_s", "_sc_n", "_sc_cs", "_sc_cn", _ORD, _CHUNK)
+    ).drop("_sc_s", "_sc_n", "_sc_cs", "_sc_cn")
+    return out.drop(*drop).unionByName(h.drop(*drop))
 
 
 def running_last(
@@ -82,16 +102,21 @@ def running_last(
     if descending:
         order_c = -order_c
     v = F.col(value) if isinstance(value, str) else value
-    d = _with_chunks(df.withColumn("_sc_v", v), order_c, chunks)
+    cold, hot = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks)
     end = 0 if inclusive else -1
+    drop = ["_sc_v", _ORD, _CHUNK]
+
+    whole = Window.partitionBy(key).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, end)
+    out = cold.withColumn(out_col, F.last("_sc_v", ignorenulls=True).over(whole))
+    if hot is None:
+        return out.drop(*drop)
+
     w = Window.partitionBy(key, _CHUNK).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, end)
-    d = d.withColumn("_sc_local", F.last("_sc_v", ignorenulls=True).over(w))
-    totals = d.groupBy(key, _CHUNK).agg(
+    h = hot.withColumn("_sc_local", F.last("_sc_v", ignorenulls=True).over(w))
+    totals = hot.groupBy(key, _CHUNK).agg(
         F.max_by("_sc_v", F.when(F.col("_sc_v").isNotNull(), F.col(_ORD))).alias("_sc_t")
     )
     prev = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
     carry = totals.select(key, _CHUNK, F.last("_sc_t", ignorenulls=True).over(prev).alias("_sc_c"))
-    out = d.join(carry, [key, _CHUNK], "inner")
-    return out.withColumn(out_col, F.coalesce("_sc_local", "_sc_c")).drop(
-        "_sc_v", "_sc_local", "_sc_c", _ORD, _CHUNK
-    )
+    h = h.join(carry, [key, _CHUNK], "inner").withColumn(out_col, F.coalesce("_sc_local", "_sc_c"))
+    return out.drop(*drop).unionByName(h.drop(*drop, "_sc_local", "_sc_c"))

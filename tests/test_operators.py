@@ -1,5 +1,7 @@
 import random
 
+import pytest
+
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -31,12 +33,15 @@ def test_dense_number_matches_sorting(spark):
         assert [per[(k, r[0])] for r in mine] == list(range(7, 7 + len(mine)))
 
 
-def test_running_scans_match_brute_force(spark):
+@pytest.mark.parametrize("chunks", [3, 6, 50])
+def test_running_scans_match_brute_force(spark, chunks):
+    # With 3 chunks only the key holding 40% of rows is split; with 6 every key is; with 50
+    # keys are split into many small chunks.
     rows = [r for r in _skewed_rows(300, 2) if r[1] is not None]
     df = spark.createDataFrame(rows, "seq long, k long, v long")
-    s = {r.seq: (r.s, r.n) for r in running_sum(df, "k", "seq", "v", "s", "n", chunks=6).collect()}
-    last = {r.seq: r.last for r in running_last(df, "k", "seq", "v", "last", chunks=6).collect()}
-    nxt = {r.seq: r.nxt for r in running_last(df, "k", "seq", "v", "nxt", descending=True, chunks=6).collect()}
+    s = {r.seq: (r.s, r.n) for r in running_sum(df, "k", "seq", "v", "s", "n", chunks=chunks).collect()}
+    last = {r.seq: r.last for r in running_last(df, "k", "seq", "v", "last", chunks=chunks).collect()}
+    nxt = {r.seq: r.nxt for r in running_last(df, "k", "seq", "v", "nxt", descending=True, chunks=chunks).collect()}
     for k in {r[1] for r in rows}:
         mine = sorted((r for r in rows if r[1] == k), key=lambda r: r[0])
         total, nulls, prev = 0, 0, None
