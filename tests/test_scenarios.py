@@ -219,3 +219,22 @@ def test_feed_files_read_as_numbered_lines(spark, scratch):
     assert got == [("landing/customers/2024-03-01/customers_000001.json", i) for i in (1, 2, 3)]
     staged = staged_customers(lines, AS_OF)
     assert sorted(r.customer_id for r in staged.collect()) == [1, 2]
+
+
+def test_exam_all_or_nothing_names_first_refusal(spark, scratch):
+    import os
+
+    write_tables(spark, scratch, {
+        "subjects": ([(1, "Mathematics", Decimal(100))], "subject_id long, subject_name string, max_marks decimal(10,2)"),
+        "students": ([(1, "Peter", "Jones", t(5))], "student_id long, first_name string, last_name string, enrollment_date timestamp_ntz"),
+        "exam_calls": ([(1, "RESULT", 1, 1, None, Decimal(50), t(3)), (2, "RESULT", 1, 1, None, Decimal(150), t(2)),
+                        (3, "RESULT", 1, 7, None, Decimal(10), t(1))],
+                       "seq long, call_type string, student_id long, subject_id long, target_seq long, marks decimal(10,2), exam_at timestamp_ntz"),
+    })
+    out = f"{scratch}/out"
+    try:
+        exams.exam_batch_all_or_nothing(spark, scratch, out_dir=out)
+        message = ""
+    except exams.BatchRefused as e:
+        message = str(e)
+    assert "seq 2" in message and "-20010" in message and not os.path.exists(out)
