@@ -9,7 +9,7 @@ by one, each call learns the salary in force and the next raise from keyed runni
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.context import resolve_actor, run_dir
@@ -167,7 +167,7 @@ def call_messages(replayed: DataFrame, issued: DataFrame) -> DataFrame:
     return confirmations.unionByName(resets).orderBy("seq")
 
 
-def net_for_report(net) -> "F.Column":
+def net_for_report(net: Column) -> Column:
     """Net pay rounded to whole units with Indian grouping, right-aligned in 15 characters;
     ten '#' when over 9,999,999; nothing at all for NULL."""
     whole = F.round(net, 0)

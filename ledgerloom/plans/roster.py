@@ -3,10 +3,9 @@
 from __future__ import annotations
 
 import datetime as _dt
-import os.path as _p
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.text import day_month_year, plain_number, text_or_empty
@@ -60,18 +59,18 @@ def roster_lines(stored: DataFrame) -> DataFrame:
     return stored.select("stu_id", line.alias("line")).orderBy("stu_id")
 
 
-def add_students_job(
-    spark, rows: DataFrame, as_of: _dt.datetime, out_dir: str
-) -> DataFrame:
+def add_students_job(spark: SparkSession, rows: DataFrame, as_of: _dt.datetime, out_dir: str) -> DataFrame:
     """Append accepted students to ``<out_dir>/stu`` (refusing ids already stored there) and
     refused rows with their reason to ``<out_dir>/stu_refused``. Returns the stored rows."""
-    existing = None
+    base = out_dir.rstrip("/")
     try:
-        existing = spark.read.parquet(_p.join(out_dir, "stu"))
+        existing = spark.read.parquet(f"{base}/stu")
     except AnalysisException:
         existing = None
     stored, refused = add_students(rows, as_of, existing)
+    # Both outputs are fixed before either write, since both read the table being appended to.
     stored = stored.checkpoint(eager=True)
-    refused.write.mode("append").parquet(_p.join(out_dir, "stu_refused"))
-    stored.write.mode("append").parquet(_p.join(out_dir, "stu"))
+    refused = refused.checkpoint(eager=True)
+    refused.write.mode("append").parquet(f"{base}/stu_refused")
+    stored.write.mode("append").parquet(f"{base}/stu")
     return stored

@@ -238,3 +238,17 @@ def test_exam_all_or_nothing_names_first_refusal(spark, scratch):
     except exams.BatchRefused as e:
         message = str(e)
     assert "seq 2" in message and "-20010" in message and not os.path.exists(out)
+
+
+def test_roster_job_refuses_ids_stored_by_an_earlier_load(spark, scratch):
+    from ledgerloom.plans.roster import add_students_job
+
+    # Made-up roster rows for the test.
+    schema = "stu_id long, stu_name string, stu_dept string, marks decimal(10,2)"
+    first = spark.createDataFrame([(1, "Aman", "CSE", Decimal(78))], schema)
+    second = spark.createDataFrame([(1, "Riya", "ECE", Decimal(82)), (2, "Karan", "ME", Decimal(69))], schema)
+    add_students_job(spark, first, AS_OF, scratch)
+    stored = add_students_job(spark, second, AS_OF, scratch)
+    assert [r.stu_id for r in stored.collect()] == [2]
+    assert sorted(r.stu_id for r in spark.read.parquet(f"{scratch}/stu").collect()) == [1, 2]
+    assert [(r.stu_id, r.reason) for r in spark.read.parquet(f"{scratch}/stu_refused").collect()] == [(1, "DUPLICATE_KEY")]
