@@ -82,3 +82,13 @@ CORRECTION_OUTCOMES_SQL = _DECIDED + """, o AS (
   WHERE c.call_type = 'CORRECT')
 SELECT seq, target_seq, CASE WHEN reason IS NULL THEN 'applied' ELSE 'ignored' END AS status, reason FROM o
 """
+
+GRADE_DISTRIBUTION_SQL = _DECIDED + """, g AS (
+  SELECT subject_id, grade, count(*) AS result_count, sum(marks_obtained) AS s, count(marks_obtained) AS n,
+    min(marks_obtained) AS min_marks, max(marks_obtained) AS max_marks
+  FROM fin GROUP BY subject_id, grade)
+SELECT g.subject_id, sj.subject_name, g.grade, g.result_count,
+  CAST(CASE WHEN n <> 0 THEN CAST(sign(CAST(s * 100 AS HUGEINT)) * ((2 * abs(CAST(s * 100 AS HUGEINT)) + n) // (2 * n)) AS DECIMAL(38,0)) / 100 END AS DECIMAL(38,2)) AS avg_marks,
+  g.min_marks, g.max_marks
+FROM g LEFT JOIN subjects sj ON g.subject_id = sj.subject_id
+"""

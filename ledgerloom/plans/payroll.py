@@ -167,6 +167,22 @@ def call_messages(replayed: DataFrame, issued: DataFrame) -> DataFrame:
     return confirmations.unionByName(resets).orderBy("seq")
 
 
+def department_month_totals(departments: DataFrame, employees: DataFrame, survivors: DataFrame) -> DataFrame:
+    """Per department and pay month: surviving payslips, total net salary and total tax.
+    Payslips are summed per (employee, month) map-side before the join to departments."""
+    per_emp = survivors.groupBy("employee_id", F.date_trunc("month", "pay_date").alias("pay_month")).agg(
+        F.count(F.lit(1)).alias("payslips"), F.sum("net_salary").alias("net"), F.sum("tax").alias("tax"),
+    )
+    e = employees.select("employee_id", "department_id").join(
+        departments.select("department_id", "department_name"), "department_id", "inner"
+    )
+    return per_emp.join(e, "employee_id", "inner").groupBy("department_id", "department_name", "pay_month").agg(
+        F.sum("payslips").cast("bigint").alias("payslips"),
+        F.sum("net").cast("decimal(38,8)").alias("total_net_salary"),
+        F.sum("tax").cast("decimal(38,8)").alias("total_tax"),
+    )
+
+
 def net_for_report(net: Column) -> Column:
     """Net pay rounded to whole units with Indian grouping, right-aligned in 15 characters;
     ten '#' when over 9,999,999; nothing at all for NULL."""
@@ -257,6 +273,13 @@ def payroll_messages(spark: SparkSession, root: str) -> DataFrame:
     return call_messages(replayed, issued)
 
 
+def department_payroll_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly payroll cost per department from the surviving payslips."""
+    employees, _ = _inputs(spark, root)
+    _, issued = _issued(spark, root)
+    return department_month_totals(read_table(spark, root, "departments"), employees, surviving_payslips(issued))
+
+
 def department_salary_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Salary report lines of every department, each report also written as one text file."""
     employees, _ = _inputs(spark, root)

@@ -70,3 +70,12 @@ SELECT employee_id, basic_salary,
             WHEN basic_salary IS NOT NULL THEN basic_salary * 0.20 END AS DECIMAL(20,8)) AS tax
 FROM employees
 """
+
+DEPARTMENT_MONTH_TOTALS_SQL = _REPLAYED + """
+SELECT e.department_id, d.department_name, date_trunc('month', i.pay_date) AS pay_month,
+  count(*) AS payslips, CAST(sum(i.net_salary) AS DECIMAL(38,8)) AS total_net_salary,
+  CAST(sum(i.tax) AS DECIMAL(38,8)) AS total_tax
+FROM issued i JOIN employees e ON i.employee_id = e.employee_id JOIN departments d ON e.department_id = d.department_id
+WHERE i.deleted_by_seq IS NULL
+GROUP BY ALL
+"""
