@@ -32,6 +32,14 @@ def _contributions(batch: DataFrame, customers: DataFrame, products: DataFrame)
     )
 
 
+def _by_day(df: DataFrame) -> DataFrame:
+    """One task per group of days, several per core, so each day gets one file per write and
+    the files are written in parallel."""
+    spark = df.sparkSession
+    n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return df.repartition(n, "sales_date")
+
+
 def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame) -> None:
     contrib = spark.read.parquet(f"{state_dir}/contrib")
     days = touched.select(F.col("sales_date").alias("_d")).distinct()
@@ -46,7 +54,7 @@ def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame) -> No
         F.when(F.sum("n_units") > 0, F.sum("units")).cast("bigint").alias("units_sold"),
     )
     (
-        daily.write.mode("overwrite")
+        _by_day(daily).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("sales_date")
         .parquet(f"{state_dir}/daily")
@@ -69,7 +77,9 @@ def start_daily_sales_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         contrib = _contributions(batch, customers, products)
-        contrib.write.mode("overwrite").partitionBy("sales_date").parquet(f"{state_dir}/contrib/batch={batch_id}")
+        _by_day(contrib).write.mode("overwrite").partitionBy("sales_date").parquet(
+            f"{state_dir}/contrib/batch={batch_id}"
+        )
         stored = spark.read.parquet(f"{state_dir}/contrib/batch={batch_id}")
         if not stored.isEmpty():
             _refresh_days(spark, state_dir, stored)
