@@ -1,7 +1,6 @@
 import datetime as dt
 from decimal import ROUND_HALF_UP, Decimal
 
-import pytest
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_fields import is_object_line, json_id, json_rounded, json_text, json_timestamp, wrapped
