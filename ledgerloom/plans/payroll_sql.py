@@ -79,3 +79,11 @@ FROM issued i JOIN employees e ON i.employee_id = e.employee_id JOIN departments
 WHERE i.deleted_by_seq IS NULL
 GROUP BY ALL
 """
+
+PAYROLL_MESSAGES_SQL = _REPLAYED + """
+SELECT seq, '✔ Salary calculated for Employee ID ' || employee_id || ' | Net Salary: ₹' ||
+  coalesce(regexp_replace(regexp_replace(CAST(net_salary AS VARCHAR), '0+$', ''), '\\.$', ''), '') AS message
+FROM issued
+UNION ALL
+SELECT seq, '⚠ Payroll reset for Employee ID ' || employee_id FROM f WHERE call_type = 'RAISE'
+"""
