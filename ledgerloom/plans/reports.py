@@ -64,14 +64,15 @@ def assemble(
 
 def write_report_files(lines: DataFrame, key: str, folder: str) -> DataFrame:
     """Write (key, line_no, line) rows as one text file per key under ``folder``; returns
-    (report_key, line_count), the lines written per report.
+    (report_key, line_count), the lines written per report. ``lines`` should be a stored
+    table, so that the write and the counts read the same rows.
 
     The shuffle gets an explicit partition count (several per core) so that adaptive execution
     cannot coalesce thousands of small reports into one task that writes every file in turn.
     """
     spark = lines.sparkSession
     n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = lines.select(F.col(key).alias("report_key"), "line_no", "line").checkpoint(eager=True)
+    keyed = lines.select(F.col(key).alias("report_key"), "line_no", "line")
     (
         keyed.repartition(n, "report_key")
         .sortWithinPartitions("report_key", "line_no")
