@@ -120,3 +120,56 @@ def running_last(
     carry = totals.select(key, _CHUNK, F.last("_sc_t", ignorenulls=True).over(prev).alias("_sc_c"))
     h = h.join(carry, [key, _CHUNK], "inner").withColumn(out_col, F.coalesce("_sc_local", "_sc_c"))
     return out.drop(*drop).unionByName(h.drop(*drop, "_sc_local", "_sc_c"))
+
+
+def neighbours(
+    df: DataFrame,
+    key: str,
+    order: str | Column,
+    value: str | Column,
+    prev_col: str,
+    next_col: str,
+    chunks: int | None = None,
+) -> DataFrame:
+    """Per ``key`` in ``order``: the last non-NULL ``value`` among earlier rows (``prev_col``)
+    and the first non-NULL ``value`` among later rows (``next_col``), in one pass with one
+    hot-key split. Wrap a value in a struct to carry NULL payloads."""
+    order_c = F.col(order) if isinstance(order, str) else order
+    v = F.col(value) if isinstance(value, str) else value
+    cold, hot = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks)
+    drop = ["_sc_v", _ORD, _CHUNK]
+
+    w = Window.partitionBy(key).orderBy(_ORD)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    after = w.rowsBetween(1, Window.unboundedFollowing)
+    out = cold.withColumns(
+        {
+            prev_col: F.last("_sc_v", ignorenulls=True).over(before),
+            next_col: F.first("_sc_v", ignorenulls=True).over(after),
+        }
+    )
+    if hot is None:
+        return out.drop(*drop)
+
+    wc = Window.partitionBy(key, _CHUNK).orderBy(_ORD)
+    h = hot.withColumns(
+        {
+            "_sc_lp": F.last("_sc_v", ignorenulls=True).over(wc.rowsBetween(Window.unboundedPreceding, -1)),
+            "_sc_ln": F.first("_sc_v", ignorenulls=True).over(wc.rowsBetween(1, Window.unboundedFollowing)),
+        }
+    )
+    present = F.when(F.col("_sc_v").isNotNull(), F.col(_ORD))
+    totals = hot.groupBy(key, _CHUNK).agg(
+        F.max_by("_sc_v", present).alias("_sc_tl"), F.min_by("_sc_v", present).alias("_sc_tf")
+    )
+    by_chunk = Window.partitionBy(key).orderBy(_CHUNK)
+    carry = totals.select(
+        key,
+        _CHUNK,
+        F.last("_sc_tl", ignorenulls=True).over(by_chunk.rowsBetween(Window.unboundedPreceding, -1)).alias("_sc_cp"),
+        F.first("_sc_tf", ignorenulls=True).over(by_chunk.rowsBetween(1, Window.unboundedFollowing)).alias("_sc_cn"),
+    )
+    h = h.join(carry, [key, _CHUNK], "inner").withColumns(
+        {prev_col: F.coalesce("_sc_lp", "_sc_cp"), next_col: F.coalesce("_sc_ln", "_sc_cn")}
+    )
+    return out.drop(*drop).unionByName(h.drop(*drop, "_sc_lp", "_sc_ln", "_sc_cp", "_sc_cn"))

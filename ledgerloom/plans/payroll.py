@@ -4,7 +4,8 @@ A RUN of a known employee issues a payslip at the salary in force (the latest ea
 else the master salary). A RAISE of a known employee sets the salary, deletes every payslip of
 that employee issued so far, and is logged in the salary audit. Instead of replaying calls one
 by one, each call learns the salary in force and the next raise from keyed running scans
-(``running_last``), which stay parallel even when one employee has most of the calls.
+(``neighbours``: the raise before and the raise after every call, in one pass), which stays
+parallel even when one employee has most of the calls.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from ledgerloom.context import resolve_actor, run_dir
 from ledgerloom.functions.rules import AMOUNT, house_rent_allowance, net_salary, payroll_tax
 from ledgerloom.functions.text import day_month_year, fit, lakh_grouped, pad_left, plain_number, text_or_empty
 from ledgerloom.operators.numbering import dense_number
-from ledgerloom.operators.scan import running_last
+from ledgerloom.operators.scan import neighbours
 from ledgerloom.plans.reports import assemble, header_lines, write_report_files
 from ledgerloom.sources.tables import read_table, store, write_table
 
@@ -40,12 +41,9 @@ def replayed_calls(employees: DataFrame, calls: DataFrame) -> DataFrame:
         F.col("known") & F.col("call_type").isin("RUN", "RAISE")
     )
     is_raise = F.col("call_type") == "RAISE"
-    c = running_last(
-        c, "employee_id", "seq", F.when(is_raise, F.struct(F.col("basic_salary").alias("s"))), "_prior"
-    )
-    c = running_last(
-        c, "employee_id", "seq", F.when(is_raise, F.col("seq")), "next_raise_seq", descending=True
-    )
+    raise_event = F.when(is_raise, F.struct(F.col("seq").alias("seq"), F.col("basic_salary").alias("s")))
+    c = neighbours(c, "employee_id", "seq", raise_event, "_prior", "_next")
+    c = c.withColumn("next_raise_seq", F.col("_next.seq")).drop("_next")
     return c.withColumn(
         "salary_in_force",
         F.when(F.col("_prior").isNotNull(), F.col("_prior.s")).otherwise(F.col("master_salary")),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ledger import guarded_ledger, unguarded_balances
 from ledgerloom.operators.numbering import dense_number
-from ledgerloom.operators.scan import running_last, running_sum
+from ledgerloom.operators.scan import neighbours, running_last, running_sum
 
 
 def _skewed_rows(n, seed):
@@ -42,6 +42,8 @@ def test_running_scans_match_brute_force(spark, chunks):
     s = {r.seq: (r.s, r.n) for r in running_sum(df, "k", "seq", "v", "s", "n", chunks=chunks).collect()}
     last = {r.seq: r.last for r in running_last(df, "k", "seq", "v", "last", chunks=chunks).collect()}
     nxt = {r.seq: r.nxt for r in running_last(df, "k", "seq", "v", "nxt", descending=True, chunks=chunks).collect()}
+    both = {r.seq: (r.p, r.q) for r in neighbours(df, "k", "seq", "v", "p", "q", chunks=chunks).collect()}
+    assert both == {s_: (last[s_], nxt[s_]) for s_ in last}
     for k in {r[1] for r in rows}:
         mine = sorted((r for r in rows if r[1] == k), key=lambda r: r[0])
         total, nulls, prev = 0, 0, None
