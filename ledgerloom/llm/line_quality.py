@@ -30,7 +30,7 @@ class LineRules:
     """Limits of the line tests and of the document tests."""
 
     max_symbols_per_word: float = 0.2
-    max_upper_share: float = 0.6
+    shouted_words: int = 4
     long_line_words: int = 40
     furniture_words: int = 15
     max_lost_share: float = 0.3
@@ -42,23 +42,22 @@ RULES = LineRules()
 
 
 def n_symbols(text: Column) -> Column:
-    return F.length(text) - F.length(F.translate(text, SYMBOLS, ""))
+    """How many clutter symbols a text has; most texts have none, which a search finds faster than a count."""
+    return F.when(text.rlike("[" + SYMBOLS + "]"), F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).otherwise(0)
+
+
+def word_chars(text: Column) -> Column:
+    return F.length(F.array_join(words_of(text), ""))
 
 
 def line_fails(line: Column, rules: LineRules = RULES) -> Column:
     """Whether a line with at least one word is clutter, shouting, page furniture or a word list."""
-    words = F.size(words_of(line))
-    lower = F.lower(line)
-    letters = F.length(F.regexp_replace(line, r"\P{L}", ""))
-    capitals = F.length(F.regexp_replace(line, r"\P{Lu}", ""))
-    furniture = F.lit(False)
-    for phrase in BOILERPLATE:
-        furniture = furniture | F.contains(lower, F.lit(phrase))
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     return (
-        (letters == 0)
-        | (n_symbols(line) > rules.max_symbols_per_word * words)
-        | ((letters >= 20) & (capitals > rules.max_upper_share * letters))
-        | ((words <= rules.furniture_words) & furniture)
+        (n_symbols(line) > rules.max_symbols_per_word * words)
+        | ((words <= rules.furniture_words) & line.rlike("(?i)" + "|".join(BOILERPLATE)))
+        | ((words >= rules.shouted_words) & ~line.rlike(r"\p{Ll}"))
+        | ~line.rlike(r"\p{L}")
         | ((words >= rules.long_line_words) & ~line.rlike(SENTENCE_MARKS))
     )
 
@@ -72,7 +71,7 @@ def judge_documents(docs: DataFrame, rules: LineRules = RULES) -> DataFrame:
     base_failed, clean_text, kept. They replace columns of the same names.
     """
     text = present(F.col("text"))
-    cut = docs.withColumns({"_words": words_of(text), "_lines": F.filter(F.split(text, "\n"), lambda l: F.length(F.translate(l, BLANKS, "")) > 0)})
+    cut = docs.withColumns({"_words": words_of(text), "_lines": F.filter(F.split(text, "\n"), lambda l: F.btrim(l, F.lit(BLANKS)) != "")})
     word = lambda at: F.get(F.col("_words"), at)
     # Equal windows meet after sorting; the hash stands for the three words, the position tells them apart.
     windows = F.transform(
@@ -88,14 +87,14 @@ def judge_documents(docs: DataFrame, rules: LineRules = RULES) -> DataFrame:
         lambda a: a["n"])
     counted = met.withColumns({
         "n_words": F.size("_words").cast("bigint"),
-        "word_chars": F.length(F.translate(text, BLANKS, "")).cast("bigint"),
+        "word_chars": F.length(F.array_join("_words", "")).cast("bigint"),
         "n_symbols": n_symbols(text).cast("bigint"),
         "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("bigint"),
         "n_repeat_words": covered.cast("bigint"),
         "_good": F.filter("_lines", lambda l: ~line_fails(l, rules)),
     }).withColumn("clean_text", F.array_join("_good", "\n"))
     failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words"))
-    left = F.length(F.translate("clean_text", BLANKS, ""))
+    left = F.when(F.size("_good") == F.size("_lines"), F.col("word_chars")).otherwise(word_chars(F.col("clean_text")))
     return counted.withColumn("base_failed", failed).withColumn(
         "kept", ~F.col("base_failed") & (left >= (1 - rules.max_lost_share) * F.col("word_chars"))
     ).drop("_words", "_lines", "_windows", "_good")
