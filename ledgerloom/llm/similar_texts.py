@@ -32,6 +32,8 @@ PERCENT = 80
 FREQUENT, MAX_FREQUENT = 12, 1 << 20
 #: Bits of the table that marks frequent shingles. A shingle marked by chance only costs time.
 CLASS_BITS = 25
+#: Bits of the table that picks out the texts to compare.
+TEXT_BITS = 26
 IN_WORD = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -116,6 +118,34 @@ def signature_members(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
     return counted.where("members > 1 OR whole").drop("members").checkpoint()
 
 
+def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of the wanted documents, one row each.
+
+    A bit table of fixed size, put together from its blocks, first passes the wanted documents and
+    few others, so that most texts are never shuffled.
+    """
+    place = F.pmod(F.xxhash64("doc"), F.lit(1 << TEXT_BITS))
+
+    def pack(block: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(1 << 16, bool)
+        bits[block["at"]] = True
+        return pd.DataFrame({"block": block["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
+
+    blocks = wanted.select(F.floor(place / (1 << 16)).cast("int").alias("block"), (place % (1 << 16)).cast("int").alias("at")).groupBy("block")
+    table = np.zeros((1 << TEXT_BITS - 16, 1 << 13), np.uint8)
+    for block, bits in blocks.applyInPandas(pack, "block int, bits binary").toPandas().itertuples(index=False):
+        table[block] = np.frombuffer(bits, np.uint8)
+    sent = texts.sparkSession.sparkContext.broadcast(table.reshape(-1))
+
+    def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            at = batch["at"].to_numpy(np.int64)
+            yield batch.loc[(sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool), ["doc", "text"]]
+
+    likely = texts.withColumn("at", place).mapInPandas(keep, "doc bigint, text string")
+    return likely.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
+
+
 def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity."""
 
@@ -147,7 +177,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     buckets = members.where("NOT whole").drop("whole").join(copies.where("doc = first").select("doc"), "doc", "left_semi")
     by_sig = Window.partitionBy("sig")
     buckets = buckets.withColumns({"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1").checkpoint()
-    compared = texts.dropDuplicates(["doc"]).join(buckets.select("doc").distinct(), "doc", "left_semi").checkpoint()
+    compared = texts_of(buckets.select("doc").distinct(), texts)
 
     links = copies.select(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")).limit(0)
     groups, open_buckets, low, high = None, buckets, 1, 2
