@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 _END_KEY = "~"
 _TS_TEXT = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?$"
+_INTEGER_TEXT = r"^\s*-?\d+\s*$"
+_NUMBER_TEXT = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 _DATE_TEXT = r"^\d{4}-\d{2}-\d{2}$"
 
 
@@ -39,7 +41,8 @@ def _path(key: str) -> str:
 
 def json_id(probe: Column, key: str) -> Column:
     """An id given as a JSON integer or as a string holding one, as bigint."""
-    return F.try_variant_get(probe, _path(key), "bigint")
+    text = json_text(probe, key)
+    return F.when(text.rlike(_INTEGER_TEXT), text.try_cast("bigint"))
 
 
 def json_text(probe: Column, key: str) -> Column:
@@ -50,7 +53,7 @@ def json_text(probe: Column, key: str) -> Column:
 def json_rounded(probe: Column, key: str, scale: int) -> Column:
     """A number or numeric string, rounded half away from zero to ``scale`` decimals."""
     exact = F.try_variant_get(probe, _path(key), "decimal(38,18)")
-    return F.round(exact, scale)
+    return F.round(F.when(json_text(probe, key).rlike(_NUMBER_TEXT), exact), scale)
 
 
 def json_timestamp(probe: Column, key: str) -> Column:

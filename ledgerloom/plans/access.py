@@ -28,7 +28,7 @@ PRIVILEGES = {
 }
 
 
-def role_hierarchy(role_edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def role_hierarchy(role_edges: DataFrame) -> DataFrame:
     """(role_name, ancestor, depth): every role reachable through inheritance, fewest steps."""
     spark = role_edges.sparkSession
     shared_dir(spark)
@@ -41,7 +41,7 @@ def role_hierarchy(role_edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
         F.col("_from").alias("role_name"), F.col("_to").alias("ancestor"), F.lit(1).alias("depth")
     ).checkpoint()
     frontier = closure
-    for _ in range(max_rounds):
+    while True:  # ends, as there are finitely many pairs
         step = frontier.join(edges, F.col("ancestor") == F.col("_from")).select(
             "role_name", F.col("_to").alias("ancestor"), (F.col("depth") + 1).alias("depth")
         )

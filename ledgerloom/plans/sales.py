@@ -85,7 +85,7 @@ def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "quantity",
         "unit_price",
         (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price"))
-        .cast("decimal(20,2)")
+        .try_cast("decimal(20,2)")
         .alias("transaction_total"),
         "transaction_date",
         F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),

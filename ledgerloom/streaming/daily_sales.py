@@ -21,11 +21,19 @@ from ledgerloom.plans.sales import TOTAL, staged_transactions
 from ledgerloom.streaming.files import file_lines_stream
 
 
+CONTRIBUTIONS = "customer_id bigint, total decimal(38,2), n_total bigint, units bigint, n_units bigint, batch bigint, sales_date date"
+
+
+def _stored(spark: SparkSession, state_dir: str) -> DataFrame:
+    """All contributions so far. The schema is given, as a batch without matching lines stores no file."""
+    return spark.read.schema(CONTRIBUTIONS).parquet(f"{state_dir}/contrib")
+
+
 def _contributions(batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     t = batch.select("customer_id", "product_id", "quantity", "transaction_total", "transaction_date")
     j = t.join(customers.select("customer_id"), "customer_id").join(products.select("product_id"), "product_id")
     return j.groupBy(F.col("transaction_date").alias("sales_date"), "customer_id").agg(
-        F.sum("transaction_total").alias("total"),
+        F.sum("transaction_total").cast("decimal(38,2)").alias("total"),
         F.count("transaction_total").alias("n_total"),
         F.sum("quantity").alias("units"),
         F.count("quantity").alias("n_units"),
@@ -41,9 +49,10 @@ def _by_day(df: DataFrame) -> DataFrame:
 
 
 def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame) -> None:
-    contrib = spark.read.parquet(f"{state_dir}/contrib")
-    days = touched.select(F.col("sales_date").alias("_d")).distinct()
-    mine = contrib.join(days, contrib["sales_date"].eqNullSafe(days["_d"]), "left_semi")
+    # A batch touches few calendar days; naming them lets the scan skip all other partitions.
+    days = [r["sales_date"] for r in touched.select("sales_date").distinct().collect()]
+    on_days = F.col("sales_date").isin([d for d in days if d is not None])
+    mine = _stored(spark, state_dir).where(on_days | F.col("sales_date").isNull() if None in days else on_days)
     per_customer = mine.groupBy("sales_date", "customer_id").agg(
         F.sum("total").alias("total"), F.sum("n_total").alias("n_total"),
         F.sum("units").alias("units"), F.sum("n_units").alias("n_units"),
@@ -80,7 +89,7 @@ def start_daily_sales_stream(
         _by_day(contrib).write.mode("overwrite").partitionBy("sales_date").parquet(
             f"{state_dir}/contrib/batch={batch_id}"
         )
-        stored = spark.read.parquet(f"{state_dir}/contrib/batch={batch_id}")
+        stored = _stored(spark, state_dir).where(F.col("batch") == batch_id)
         if not stored.isEmpty():
             _refresh_days(spark, state_dir, stored)
 

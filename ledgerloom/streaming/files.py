@@ -30,9 +30,9 @@ def split_lines(files: DataFrame, name_root: str) -> DataFrame:
     """Whole-file rows (``value``) split into (file_name, line_no, raw_data); ``file_name`` is
     the path relative to ``name_root``. Empty files give no lines."""
     root = re.escape(_strip_scheme(name_root))
-    path = F.url_decode(F.input_file_name())
+    path = F.url_decode(F.replace(F.input_file_name(), F.lit("+"), F.lit("%2B")))
     rel = F.regexp_extract(path, f"^.*?{root}/(.*)$", 1)
-    body = F.regexp_replace(F.col("value"), r"\n$", "")
+    body = F.regexp_replace(F.col("value"), r"\n\z", "")
     return (
         files.where(F.length("value") > 0)
         .select(rel.alias("file_name"), F.posexplode(F.split(body, "\n")).alias("pos", "raw_data"))

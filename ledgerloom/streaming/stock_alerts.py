@@ -29,11 +29,10 @@ def _apply(key: tuple, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Itera
         bal, is_null = state.get
         balance = None if is_null else int(bal)
     else:
-        first = pdf["opening"].iloc[0]
-        balance = None if pd.isna(first) else int(first)
+        balance = None if pdf["no_opening"].iloc[0] else int(pdf["opening"].iloc[0])
     seqs, news = [], []
-    for seq, delta in zip(pdf["seq"], pdf["delta"]):
-        if balance is None or pd.isna(delta):
+    for seq, delta, unknown in zip(pdf["seq"], pdf["delta"], pdf["unknown"]):
+        if balance is None or unknown:
             balance = None
         elif balance + int(delta) >= 0:
             balance = balance + int(delta)
@@ -57,7 +56,9 @@ def start_stock_alert_stream(
     p = products.select("product_id", F.col("quantity").alias("opening"))
     valid = moves.where(F.col("movement_type").isin("IN", "OUT")).join(p, "product_id", "inner")
     signed = F.when(F.col("movement_type") == "IN", F.col("quantity")).otherwise(-F.col("quantity"))
-    steps = valid.select("product_id", "seq", signed.alias("delta"), "opening")
+    steps = valid.select(
+        "product_id", "seq", F.coalesce(signed, F.lit(0)).alias("delta"), signed.isNull().alias("unknown"),
+        F.coalesce("opening", F.lit(0)).alias("opening"), F.col("opening").isNull().alias("no_opening"))
     alerts = steps.groupBy("product_id").applyInPandasWithState(
         _apply, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout
     )

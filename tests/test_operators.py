@@ -146,17 +146,18 @@ def test_fold_product_matches_loop():
     for _ in range(300):
         n = rnd.randint(0, 80)
         valid = np.array([rnd.random() > 0.1 for _ in range(n)], dtype=bool)
-        delta = np.array([float("nan") if rnd.random() < 0.03 else float(rnd.randint(-9, 6)) for _ in range(n)])
+        unknown = np.array([rnd.random() < 0.03 for _ in range(n)], dtype=bool)
+        delta = np.array([rnd.randint(-9, 6) for _ in range(n)], dtype=np.int64)
         start = None if rnd.random() < 0.05 else rnd.randint(0, 12)
-        od, before, after, closing = fold_product(start, valid, delta)
+        od, before, after, closing = fold_product(start, valid, delta, unknown)
         bal = start
         for i in range(n):
             assert before[i] == bal
-            if valid[i] and bal is not None and not np.isnan(delta[i]) and bal + int(delta[i]) < 0:
+            if valid[i] and bal is not None and not unknown[i] and bal + int(delta[i]) < 0:
                 assert od[i] and after[i] == bal
                 continue
             assert not od[i]
             if valid[i]:
-                bal = None if bal is None or np.isnan(delta[i]) else bal + int(delta[i])
+                bal = None if bal is None or unknown[i] else bal + int(delta[i])
             assert after[i] == bal
         assert closing == bal

@@ -15,73 +15,60 @@ def t(days):
     return AS_OF - dt.timedelta(days=days)
 
 
-def test_payroll_scenario(spark, scratch):
+def test_raises_delete_earlier_payslips(spark, scratch):
     write_tables(spark, scratch, {
-        "departments": ([(1, "IT"), (2, "HR"), (3, "SALES"), (4, "FINANCE")], "department_id long, department_name string"),
-        "employees": ([
-            (1, "Alice", "Wonder", 1, t(300), Decimal("60000")), (2, "Bob", "Builder", 1, t(200), Decimal("45000")),
-            (3, "Charlie", "Brown", 2, t(400), Decimal("50000")), (4, "Diana", "Prince", 3, t(150), Decimal("70000")),
-            (5, "Ethan", "Hunt", 4, t(600), Decimal("80000")),
-        ], "employee_id long, first_name string, last_name string, department_id long, hire_date timestamp_ntz, basic_salary decimal(10,2)"),
+        "departments": ([(7, "Harbour"), (8, "Archive")], "department_id long, department_name string"),
+        "employees": ([(11, "Noor", "Vance", 7, t(90), Decimal("30000")), (12, "Ilse", "Okoro", 7, t(80), Decimal("80000"))],
+                      "employee_id long, first_name string, last_name string, department_id long, hire_date timestamp_ntz, basic_salary decimal(10,2)"),
         "payroll_calls": ([
-            (1, "RUN", 1, Decimal(10), Decimal(5000), None, t(10)), (2, "RUN", 2, Decimal(10), Decimal(2000), None, t(9)),
-            (3, "RUN", 3, Decimal(12), Decimal(3000), None, t(8)), (4, "RUN", 4, Decimal(15), Decimal(10000), None, t(7)),
-            (5, "RUN", 5, Decimal(20), Decimal(15000), None, t(6)), (6, "RAISE", 1, None, None, Decimal(65000), t(5)),
-            (7, "RUN", 1, Decimal(10), Decimal(5000), None, t(4)), (8, "RUN", 99, Decimal(10), Decimal(1), None, t(3)),
-            (9, "RAISE", None, None, None, Decimal(1), t(2)),
+            (1, "RUN", 11, Decimal(5), Decimal(100), None, t(7)), (2, "RUN", 12, Decimal(0), Decimal(0), None, t(6)),
+            (3, "RUN", 12, Decimal(10), Decimal(0), None, t(5)), (4, "RAISE", 12, None, None, Decimal(90000), t(4)),
+            (5, "RUN", 12, Decimal(1), Decimal(1), None, t(3)), (6, "RAISE", 12, None, None, Decimal(90000), t(2)),
+            (7, "RUN", 77, Decimal(1), Decimal(1), None, t(1)),
         ], "seq long, call_type string, employee_id long, hra_pct decimal(7,4), bonus decimal(10,2), basic_salary decimal(10,2), called_at timestamp_ntz"),
     })
-    issued = {r.payslip_id: r for r in payroll.payslips_issued(spark, scratch).collect()}
-    assert issued[1].deleted_by_seq == 6 and issued[1].net_salary == Decimal("59000")
-    assert issued[3].tax == Decimal("5000") and issued[3].net_salary == Decimal("54000")
-    assert issued[6].basic == Decimal("65000") and issued[6].net_salary == Decimal("63500")
-    survivors = payroll.payroll_batch(spark, scratch, out_dir=f"{scratch}/out")
-    assert sorted(r.payslip_id for r in survivors.collect()) == [2, 3, 4, 5, 6]
-    audit = payroll.salary_audit(spark, scratch).collect()
-    assert [(a.audit_id, a.employee_id, a.old_basic_salary, a.new_basic_salary, a.changed_by) for a in audit] == [
-        (1, 1, Decimal("60000"), Decimal("65000"), "tester")
-    ]
-    notice = payroll.payroll_reset_notices(spark, scratch).first()
-    assert (notice.seq, notice.deleted_payslips, notice.message) == (6, 1, "⚠ Payroll reset for Employee ID 1")
-    outcomes = {r.seq: (r.status, r.error_code) for r in payroll.payroll_call_outcomes(spark, scratch).collect()}
-    assert outcomes[8] == ("refused", "NO_DATA_FOUND") and outcomes[9] == ("no_change", None)
-    lines = payroll.department_salary_report(spark, scratch).where("department_id = 1").orderBy("line_no").collect()
-    body = [r.line for r in lines[6:-1]]
-    assert len(lines) == 9 and body[0].startswith("Bob Builder") and body[1].startswith("Alice Wonder")
-    assert "47,000" in body[0] and body[1].endswith(t(4).strftime("%d-%b-%Y").upper())
-    empty = payroll.department_salary_report(spark, scratch).where("department_id = 2").count()
-    assert empty == 8
-    msgs = [r.message for r in payroll.payroll_messages(spark, scratch).collect()]
-    assert msgs[0] == "✔ Salary calculated for Employee ID 1 | Net Salary: ₹59000"
-    emp = {r.employee_id: (r.basic_salary, r.raise_count) for r in payroll.employees_after_raises(spark, scratch).collect()}
-    assert emp[1] == (Decimal("65000.00"), 1) and emp[2] == (Decimal("45000.00"), 0)
-
-
-def test_inventory_scenario(spark, scratch):
+    issued = {r.payslip_id: (r.net_salary, r.deleted_by_seq) for r in payroll.payslips_issued(spark, scratch).collect()}
+    assert issued == {1: (28600, None), 2: (64000, 4), 3: (72000, 4), 4: (72901, 6)}
+    assert [r.payslip_id for r in payroll.payroll_batch(spark, scratch, out_dir=f"{scratch}/out").collect()] == [1]
+    audit = payroll.salary_audit(spark, scratch).orderBy("audit_id").collect()
+    assert [(a.old_basic_salary, a.new_basic_salary) for a in audit] == [(80000, 90000), (90000, 90000)]
+    notices = payroll.payroll_reset_notices(spark, scratch).orderBy("seq").collect()
+    assert [(n.seq, n.deleted_payslips) for n in notices] == [(4, 2), (6, 1)]
+    outcomes = {r.seq: r.error_code for r in payroll.payroll_call_outcomes(spark, scratch).collect()}
+    assert outcomes[7] == "NO_DATA_FOUND" and outcomes[1] is None
+    report = payroll.department_salary_report(spark, scratch).orderBy("department_id", "line_no").collect()
+    assert [r.line.split(" | ")[0].strip() for r in report if r.department_id == 7][6:-1] == ["Noor Vance"]
+
+
+def test_guarded_stock_keeps_every_digit(spark, scratch):
+    big = 2**53 + 1
     write_tables(spark, scratch, {
-        "stock_categories": ([(1, "Electronics"), (2, "Apparel"), (3, "Groceries"), (4, "Furniture")], "category_id long, category_name string"),
-        "stock_products": ([
-            (1, "Laptop", 1, t(100), 50, Decimal("1200.00")), (2, "T-Shirt", 2, t(50), 200, Decimal("25.00")),
-            (3, "Apples", 3, t(5), 500, Decimal("1.50")), (4, "Desk Chair", 4, t(200), 20, Decimal("150.00")),
-            (5, "Smartphone", 1, t(80), 100, Decimal("800.00")),
-        ], "product_id long, product_name string, category_id long, entry_date timestamp_ntz, quantity long, unit_price decimal(10,2)"),
+        "stock_categories": ([(8, "Chandlery")], "category_id long, category_name string"),
+        "stock_products": ([(31, "Rope", 8, t(9), 25, Decimal("4.10")), (32, "Sand", 8, t(9), big, Decimal("0.01"))],
+                           "product_id long, product_name string, category_id long, entry_date timestamp_ntz, quantity long, unit_price decimal(10,2)"),
         "stock_moves": ([
-            (1, 1, "OUT", 10, t(4), "s"), (2, 2, "OUT", 50, t(3), "s"), (3, 3, "IN", 100, t(2), "s"), (4, 5, "OUT", 85, t(1), "s"),
+            (1, 31, "OUT", 6, t(8), "s"), (2, 31, "OUT", 20, t(7), "s"), (3, 31, "IN", 1, t(6), "s"),
+            (4, 32, "OUT", big + 1, t(5), "s"), (5, 32, "OUT", 2, t(4), "s"), (6, 32, "in", 5, t(3), "s"),
         ], "seq long, product_id long, movement_type string, quantity long, moved_at timestamp_ntz, source string"),
     })
+    outcomes = {r.seq: r.status for r in inventory.stock_move_outcomes(spark, scratch).collect()}
+    assert [s for s, o in sorted(outcomes.items()) if o == "accepted"] == [1, 3, 5]
     closing = {r.product_id: (r.closing_quantity, r.stock_status) for r in inventory.closing_stock(spark, scratch).collect()}
-    assert closing == {1: (40, "In Stock"), 2: (150, "In Stock"), 3: (600, "In Stock"), 4: (20, "Low Stock"), 5: (15, "Low Stock")}
-    alerts = inventory.low_stock_alerts(spark, scratch).collect()
-    assert [(a.seq, a.message) for a in alerts] == [(4, "⚠ Low stock warning for Product ID 5. Current quantity is 15")]
+    assert closing == {31: (20, "Low Stock"), 32: (big - 2, "In Stock")}
+    assert [(a.seq, a.message) for a in inventory.low_stock_alerts(spark, scratch).collect()] == [
+        (1, "⚠ Low stock warning for Product ID 31. Current quantity is 19")]
     log = inventory.stock_movement_batch(spark, scratch, out_dir=f"{scratch}/out").orderBy("movement_id").collect()
-    assert [r.movement_id for r in log] == [1, 2, 3, 4] and log[0].quantity_changed == 10
-    assert spark.read.parquet(f"{scratch}/out/stock_audit").count() == 4
-    report = inventory.category_stock_report(spark, scratch).where("category_id = 1").orderBy("line_no").collect()
-    assert report[6].line.startswith("Laptop") and report[7].line.startswith("Smartphone")
-    assert report[6].line.endswith("1,200.00")
-    msgs = inventory.stock_messages(spark, scratch).where("seq = 4").orderBy("line_no").collect()
-    assert [m.line_no for m in msgs] == [1, 2]
-    assert msgs[1].message == "✔ Stock movement recorded for Product ID 5 | New Quantity: 15"
+    assert [(r.movement_id, r.quantity_changed) for r in log] == [(1, 6), (2, 1), (3, 2)]
+
+
+def test_all_or_nothing_stores_a_clean_batch(spark, scratch):
+    write_tables(spark, scratch, {
+        "stock_products": ([(5, "Tar", 1, t(3), 4, Decimal("2"))],
+                           "product_id long, product_name string, category_id long, entry_date timestamp_ntz, quantity long, unit_price decimal(10,2)"),
+        "stock_moves": ([(1, 5, "OUT", 3, t(2), "s"), (2, 5, "IN", 9, t(1), "s")],
+                        "seq long, product_id long, movement_type string, quantity long, moved_at timestamp_ntz, source string"),
+    })
+    assert inventory.stock_batch_all_or_nothing(spark, scratch, out_dir=f"{scratch}/out").count() == 2
 
 
 def test_all_or_nothing_writes_nothing(spark, scratch):
@@ -102,35 +89,24 @@ def test_all_or_nothing_writes_nothing(spark, scratch):
     assert raised and not os.path.exists(out)
 
 
-def test_exam_scenario(spark, scratch):
+def test_corrections_change_marks_but_not_grades(spark, scratch):
     write_tables(spark, scratch, {
-        "subjects": ([(1, "Mathematics", Decimal(100)), (2, "Science", Decimal(100)), (3, "History", Decimal(100)),
-                      (4, "English", Decimal(100)), (5, "Void", Decimal(0))], "subject_id long, subject_name string, max_marks decimal(10,2)"),
-        "students": ([(1, "Peter", "Jones", t(500)), (2, "Mary", "Jane", t(450)), (3, "Clark", "Kent", t(600)), (4, "Lois", "Lane", t(550))],
+        "subjects": ([(3, "Botany", Decimal(50)), (4, "Rhetoric", Decimal(200))], "subject_id long, subject_name string, max_marks decimal(10,2)"),
+        "students": ([(21, "Wen", "Abara", t(50)), (22, "Jory", "Lindt", t(40))],
                      "student_id long, first_name string, last_name string, enrollment_date timestamp_ntz"),
         "exam_calls": ([
-            (1, "RESULT", 1, 1, None, Decimal(85), t(9)), (2, "RESULT", 1, 2, None, Decimal(72), t(9)),
-            (3, "RESULT", 2, 1, None, Decimal(91), t(8)), (4, "RESULT", 2, 4, None, Decimal(88), t(8)),
-            (5, "RESULT", 3, 3, None, Decimal(35), t(7)), (6, "RESULT", 3, 4, None, Decimal(55), t(7)),
-            (7, "CORRECT", None, None, 5, Decimal(42), t(6)), (8, "RESULT", 3, 3, None, Decimal(42), t(5)),
-            (9, "RESULT", 9, 1, None, Decimal(50), t(4)), (10, "RESULT", 1, 5, None, Decimal(0), t(4)),
-            (11, "RESULT", 1, 1, None, Decimal(101), t(4)), (12, "CORRECT", None, None, 11, Decimal(1), t(3)),
+            (1, "RESULT", 21, 3, None, Decimal("9.5"), t(9)), (2, "RESULT", 22, 4, None, Decimal(199), t(8)),
+            (3, "CORRECT", None, None, 1, Decimal(30), t(7)), (4, "RESULT", 21, 4, None, Decimal(201), t(6)),
+            (5, "RESULT", 21, 3, None, Decimal(20), t(5)),
         ], "seq long, call_type string, student_id long, subject_id long, target_seq long, marks decimal(10,2), exam_at timestamp_ntz"),
     })
-    decided = {r.seq: (r.status, r.error_code, r.result_id, r.grade) for r in exams.record_results(spark, scratch).collect()}
-    assert decided[1] == ("accepted", None, 1, "A") and decided[3][3] == "A+" and decided[8] == ("accepted", None, 7, "E")
-    assert decided[9][1] == "FK_VIOLATION" and decided[10][1] == "ZERO_DIVIDE" and decided[11][1] == "-20010"
+    decided = {r.seq: (r.error_code, r.result_id, r.grade) for r in exams.record_results(spark, scratch).collect()}
+    assert decided[1] == (None, 1, "F") and decided[2] == (None, 2, "A+") and decided[5] == (None, 3, "E")
+    assert decided[4][0] == "-20010"
     results = {r.result_id: (r.marks_obtained, r.grade) for r in exams.exam_results(spark, scratch).collect()}
-    assert results[5] == (Decimal("42.00"), "F")
-    audit = exams.marks_audit(spark, scratch).collect()
-    assert [(a.result_id, a.old_marks, a.new_marks) for a in audit] == [(5, Decimal("35.00"), Decimal("42.00"))]
-    notices = exams.failure_notices(spark, scratch).collect()
-    assert [n.message for n in notices] == ["⚠ Student ID 3 has failed in Subject ID 3"]
-    card = exams.student_report_card(spark, scratch)
-    body = [r.line for r in card.where("student_id = 3").orderBy("line_no").collect()][6:-1]
-    assert [b.split(" | ")[0].strip() for b in body] == ["English", "History", "History"]
-    assert [b.split(" | ")[2].strip() for b in body] == ["D", "F", "E"]
-    assert card.where("student_id = 4").count() == 7
+    assert results[1] == (30, "F")
+    assert [(a.result_id, a.old_marks, a.new_marks) for a in exams.marks_audit(spark, scratch).collect()] == [(1, Decimal("9.5"), 30)]
+    assert [n.message for n in exams.failure_notices(spark, scratch).collect()] == ["⚠ Student ID 21 has failed in Subject ID 3"]
 
 
 def test_sales_scenario(spark, scratch):
@@ -188,8 +164,8 @@ def test_roster_refuses_repeats_and_overlong_values(spark):
 
     # Made-up roster rows for the test.
     rows = spark.createDataFrame(
-        [(1, "Aman", "CSE", Decimal(78)), (1, "Aman", "CSE", Decimal(78)), (2, "R" * 51, "ECE", Decimal(82)),
-         (2, "Riya", "ECE", Decimal(82)), (None, "Nobody", "ME", Decimal(1)), (3, "Karan", "Ü" * 16, Decimal(69)),
+        [(1, "Tove", "GEO", Decimal(61)), (1, "Tove", "GEO", Decimal(61)), (2, "R" * 51, "ART", Decimal(47)),
+         (2, "Sanna", "ART", Decimal(47)), (None, "Nobody", "LAW", Decimal(1)), (3, "Yuki", "Ü" * 16, Decimal(93)),
          (4, None, None, None)],
         "stu_id long, stu_name string, stu_dept string, marks decimal(10,2)",
     )
@@ -198,7 +174,7 @@ def test_roster_refuses_repeats_and_overlong_values(spark):
     reasons = sorted((r.stu_id or 0, r.reason) for r in refused.collect())
     assert reasons == [(0, "NULL_KEY"), (1, "DUPLICATE_KEY"), (2, "NAME_TOO_LONG"), (3, "DEPT_TOO_LONG")]
     lines = {r.stu_id: r.line for r in roster_lines(stored).collect()}
-    assert lines[1] == "1 | Aman | CSE | 78 | 05-MAR-2024"
+    assert lines[1] == "1 | Tove | GEO | 61 | 05-MAR-2024"
     assert lines[4] == "4 |  |  |  | 05-MAR-2024"
 
 
@@ -225,8 +201,8 @@ def test_exam_all_or_nothing_names_first_refusal(spark, scratch):
     import os
 
     write_tables(spark, scratch, {
-        "subjects": ([(1, "Mathematics", Decimal(100))], "subject_id long, subject_name string, max_marks decimal(10,2)"),
-        "students": ([(1, "Peter", "Jones", t(5))], "student_id long, first_name string, last_name string, enrollment_date timestamp_ntz"),
+        "subjects": ([(1, "Optics", Decimal(100))], "subject_id long, subject_name string, max_marks decimal(10,2)"),
+        "students": ([(1, "Wen", "Abara", t(5))], "student_id long, first_name string, last_name string, enrollment_date timestamp_ntz"),
         "exam_calls": ([(1, "RESULT", 1, 1, None, Decimal(50), t(3)), (2, "RESULT", 1, 1, None, Decimal(150), t(2)),
                         (3, "RESULT", 1, 7, None, Decimal(10), t(1))],
                        "seq long, call_type string, student_id long, subject_id long, target_seq long, marks decimal(10,2), exam_at timestamp_ntz"),
@@ -245,8 +221,8 @@ def test_roster_job_refuses_ids_stored_by_an_earlier_load(spark, scratch):
 
     # Made-up roster rows for the test.
     schema = "stu_id long, stu_name string, stu_dept string, marks decimal(10,2)"
-    first = spark.createDataFrame([(1, "Aman", "CSE", Decimal(78))], schema)
-    second = spark.createDataFrame([(1, "Riya", "ECE", Decimal(82)), (2, "Karan", "ME", Decimal(69))], schema)
+    first = spark.createDataFrame([(1, "Tove", "GEO", Decimal(61))], schema)
+    second = spark.createDataFrame([(1, "Sanna", "ART", Decimal(47)), (2, "Yuki", "LAW", Decimal(93))], schema)
     add_students_job(spark, first, AS_OF, scratch)
     stored = add_students_job(spark, second, AS_OF, scratch)
     assert [r.stu_id for r in stored.collect()] == [2]

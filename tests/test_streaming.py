@@ -77,3 +77,41 @@ def test_feed_landing_loads_each_file_once(spark, scratch):
         ("landing/products/2024-03-01/a.json", 2, '{"product_id": 2'),
         ("landing/products/2024-03-01/b.json", 1, '{"product_id": 3}'),
     ]
+
+
+def test_daily_sales_survive_a_batch_without_known_customers(spark, scratch):
+    from ledgerloom.streaming.daily_sales import daily_sales_table, start_daily_sales_stream
+
+    os.makedirs(f"{scratch}/in")
+    customers, products = (spark.createDataFrame([(1,)], f"{k} long") for k in ("customer_id", "product_id"))
+    line = '{{"transaction_id": 1, "customer_id": {}, "product_id": 1, "quantity": {}, "unit_price": 2, "transaction_date": "2024-02-{}"}}\n'
+    # Made-up waves: a normal day, only an unknown customer, then a late line for the first day.
+    for k, (customer, quantity, day) in enumerate([(1, 3, "01"), (9, 1, "02"), (1, 4, "01")]):
+        with open(f"{scratch}/in/{k}.json", "w", encoding="utf-8") as f:
+            f.write(line.format(customer, quantity, day))
+        start_daily_sales_stream(spark, f"{scratch}/in/*.json", scratch, customers, products, f"{scratch}/state", f"{scratch}/ck", T0).awaitTermination()
+    rows = daily_sales_table(spark, f"{scratch}/state").collect()
+    assert [(r.sales_date, r.daily_total, r.units_sold) for r in rows] == [(dt.date(2024, 2, 1), 14, 7)]
+
+
+def test_landed_lines_stay_exact(spark, scratch):
+    from ledgerloom.streaming.files import file_lines
+
+    # Made-up file with a blank last line and Windows line ends; its name holds a plus sign.
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/a+b c.json", "w", encoding="utf-8", newline="") as f:
+        f.write("one\r\n\n\n")
+    got = file_lines(spark, f"{scratch}/in/*.json", scratch).orderBy("line_no").collect()
+    assert [(r.file_name, r.raw_data) for r in got] == [("in/a+b c.json", "one\r"), ("in/a+b c.json", ""), ("in/a+b c.json", "")]
+
+
+def test_ids_and_prices_are_typed_strictly(spark):
+    from ledgerloom.plans.sales import staged_transactions
+
+    # Made-up feed lines: ids that are no integers, a price that is no number, a total beyond its column.
+    lines = ['{"transaction_id": 12.7, "customer_id": true, "product_id": "8", "unit_price": true}',
+             '{"transaction_id": 5, "quantity": 10000000000000, "unit_price": 9999999.99}']
+    df = spark.createDataFrame([("f", i, raw) for i, raw in enumerate(lines)], "file_name string, line_no long, raw_data string")
+    got = staged_transactions(df, T0).orderBy("line_no").collect()
+    assert [(r.transaction_id, r.customer_id, r.product_id, r.unit_price) for r in got][0] == (None, None, 8, None)
+    assert (got[1].transaction_id, got[1].transaction_total) == (5, None)
