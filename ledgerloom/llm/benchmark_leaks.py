@@ -77,26 +77,27 @@ def document_counts(docs: DataFrame, limits: LeakLimits = LIMITS) -> tuple[np.nd
     return counts[:-1], int(counts[-1])
 
 
-def latent_space(items: DataFrame, idf: np.ndarray, limits: LeakLimits = LIMITS) -> np.ndarray:
-    """Orthonormal term directions (terms x rank) that carry most of the items' TF-IDF weight.
+def latent_space(items: DataFrame, idf: np.ndarray, limits: LeakLimits = LIMITS) -> tuple[np.ndarray, np.ndarray]:
+    """The items' terms, and for each its row of orthonormal directions that carry most of their TF-IDF weight.
 
     Each round multiplies the directions by the items' term products. Tasks add up their own items'
     share, Spark sums the shares, and the small result is made orthonormal here.
     """
     spark, width = items.sparkSession, limits.rank + limits.spare
-    space = np.random.default_rng(7).standard_normal((limits.terms, width)).astype(np.float32)
-    for _ in range(limits.rounds + 1):
-        sent = spark.sparkContext.broadcast((space, idf))
+    known, space = np.zeros(0, int), np.zeros((0, width), np.float32)
+    for step in range(limits.rounds + 1):
+        sent = spark.sparkContext.broadcast((known, space, idf))
 
         def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            old, weights = sent.value
+            old_terms, old, weights = sent.value
+            start = lambda term: np.random.default_rng(term).standard_normal(width)
             new: dict[int, np.ndarray] = {}
             for batch in batches:
                 for words in word_terms(batch["text"].tolist(), limits.terms):
                     used, times = np.unique(words, return_counts=True)
                     row = times * weights[used]
                     row = row / max(np.linalg.norm(row), 1e-9)
-                    along = row @ old[used]
+                    along = row @ (old[np.searchsorted(old_terms, used)] if step else np.stack([*map(start, used.tolist()), np.zeros(width)])[:-1])
                     for term, weight in zip(used.tolist(), row):
                         new[term] = new.get(term, 0) + weight * along
             terms_used = np.array(list(new), np.int32)
@@ -112,15 +113,15 @@ def latent_space(items: DataFrame, idf: np.ndarray, limits: LeakLimits = LIMITS)
             items.mapInPandas(multiply, "part int, term int, along array<float>")
             .groupBy("part").applyInPandas(add_up, "term int, along array<float>").toPandas()
         )
-        space = np.zeros((limits.terms, width), np.float32)
-        if len(summed):
-            space[summed["term"].to_numpy(int)] = np.stack(summed["along"].to_numpy())
-        used = np.flatnonzero(space.any(axis=1))
-        left, sizes, _ = np.linalg.svd(space[used], full_matrices=False)
-        space[used] = 0
-        space[used, : left.shape[1]] = left * (sizes > 1e-6 * max(sizes.max(initial=0), 1e-30))
         sent.unpersist()
-    return space[:, : limits.rank]
+        if not len(summed):
+            break
+        summed = summed.sort_values("term")
+        known = summed["term"].to_numpy(int)
+        left, sizes, _ = np.linalg.svd(np.stack(summed["along"].to_numpy()), full_matrices=False)
+        space = np.zeros((len(known), width), np.float32)
+        space[:, : left.shape[1]] = left * (sizes > 1e-6 * sizes.max())
+    return known, space[:, : limits.rank]
 
 
 def common_words(a: np.ndarray, b: np.ndarray) -> int:
@@ -138,12 +139,11 @@ def common_words(a: np.ndarray, b: np.ndarray) -> int:
 class LeakIndex:
     """Items in the latent space, and the directions of the terms that they use."""
 
-    def __init__(self, limits: LeakLimits, idf: np.ndarray, space: np.ndarray, ids: list, texts: list[str]):
+    def __init__(self, limits: LeakLimits, idf: np.ndarray, known: np.ndarray, space: np.ndarray, ids: list, texts: list[str]):
         self.limits, self.idf = limits, idf.astype(np.float32)
-        known = np.flatnonzero(space.any(axis=1))
         self.row = np.zeros(limits.terms, np.int32)
         self.row[known] = np.arange(1, len(known) + 1)
-        self.directions = np.concatenate((np.zeros((1, space.shape[1]), np.float32), space[known] * self.idf[known, None]))
+        self.directions = np.concatenate((np.zeros((1, space.shape[1]), np.float32), space * self.idf[known, None]))
         words = word_terms(texts, limits.terms)
         self.ids = [i for i, w in zip(ids, words) if len(w) >= limits.min_item_words]
         self.words = [w for w in words if len(w) >= limits.min_item_words]
@@ -203,18 +203,18 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LIMIT
     items = benchmark.select("item_id", present(F.col("text")).alias("text")).distinct()
     counts, n_docs = document_counts(docs, limits)
     idf = np.log((n_docs + 1) / (counts + 1)) + 0.1
-    space = latent_space(items.select("text"), idf, limits)
+    known, space = latent_space(items.select("text"), idf, limits)
     passes = -(-items.count() // limits.items_per_pass)
     found = spark.createDataFrame([], schema)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        index = spark.sparkContext.broadcast(LeakIndex(limits, idf, space, part["item_id"].tolist(), part["text"].tolist()))
+        index = spark.sparkContext.broadcast(LeakIndex(limits, idf, known, space, part["item_id"].tolist(), part["text"].tolist()))
 
         def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            known = index.value
+            leaks = index.value
             for batch in batches:
                 texts = word_terms(batch["text"].tolist(), limits.terms)
-                rows = [(doc, known.ids[i], *how) for doc, words in zip(batch["doc_id"], texts) for i, how in known.leaks(words).items()]
+                rows = [(doc, leaks.ids[i], *how) for doc, words in zip(batch["doc_id"], texts) for i, how in leaks.leaks(words).items()]
                 yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common"])
 
         found = found.unionByName(docs.select("doc_id", present(F.col("text")).alias("text")).mapInPandas(search, schema))
