@@ -161,6 +161,15 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").mapInPandas(compare, "a bigint, b bigint")
 
 
+def regroup(links: DataFrame, buckets: DataFrame, low: int) -> tuple[DataFrame, DataFrame]:
+    """The components of all links so far, and the signatures whose members from ``low`` on still lie in several."""
+    groups = connected_components(links)
+    labelled = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
+    spread = labelled.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
+    left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
+    return groups, labelled.join(left, "sig", "left_semi").checkpoint()
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, ``n_shingles`` and ``component_id`` of every row.
 
@@ -179,26 +188,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
     buckets = buckets.withColumns({"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1").checkpoint()
     compared = texts_of(buckets.select("doc").distinct(), texts)
 
-    links = copies.select(F.lit(0).cast("bigint").alias("a"), F.lit(0).cast("bigint").alias("b")).limit(0)
-    groups, open_buckets, low, high = None, buckets, 1, 2
+    # At first each document is only compared with the leading document that it shares most signatures with.
+    first = buckets.join(buckets.where("rank = 1").select("sig", F.col("doc").alias("a"), F.col("n").alias("lead_n")), "sig").where(
+        (F.col("doc") != F.col("a")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n")))
+    best = first.groupBy("doc", "a").count().groupBy(F.col("doc").alias("b")).agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
+    links = linked_pairs(best, compared).checkpoint()
+    low, high = 1, 2
+    groups, open_buckets = regroup(links, buckets, low)
     while not open_buckets.isEmpty():
-        lead = open_buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", *(["group"] if groups else []))])
+        lead = open_buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
         near = (F.col("rank") > F.col("lead_rank")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n"))
-        apart = F.col("group") != F.col("lead_group") if groups else F.lit(True)
-        pairs = open_buckets.join(lead, "sig").where(near & apart).select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).distinct()
+        pairs = open_buckets.join(lead, "sig").where(near & (F.col("group") != F.col("lead_group"))).select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).distinct()
         links = links.unionByName(linked_pairs(pairs, compared)).checkpoint()
-        groups = connected_components(links)
-        labelled = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc"))
-        spread = labelled.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
         low, high = high, high + 4 * (high - low)
-        left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
-        open_buckets = labelled.drop("component").join(left, "sig", "left_semi").checkpoint()
-
-    joined = copies.distinct()
-    if groups is not None:
-        joined = joined.join(groups.withColumnRenamed("node", "first"), "first", "left")
-    else:
-        joined = joined.withColumn("component", F.col("first"))
+        groups, open_buckets = regroup(links, buckets, low)
+
+    joined = copies.distinct().join(groups.withColumnRenamed("node", "first"), "first", "left")
     sizes = joined.select("doc", F.col("n").cast("bigint").alias("n"), F.coalesce("component", "first").alias("group"))
     return docs.select("doc_id", F.col("doc_id").cast("bigint").alias("doc")).join(sizes, "doc", "left").select(
         "doc_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_shingles"), F.coalesce("group", "doc").alias("component_id"))
