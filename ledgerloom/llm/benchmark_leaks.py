@@ -101,7 +101,7 @@ def latent_space(items: DataFrame, idf: np.ndarray, limits: LeakLimits = LIMITS)
                     for term, weight in zip(used.tolist(), row):
                         new[term] = new.get(term, 0) + weight * along
             terms_used = np.array(list(new), np.int32)
-            yield pd.DataFrame({"part": terms_used % 16, "term": terms_used, "along": [v.astype(np.float32) for v in new.values()]})
+            yield pd.DataFrame({"part": terms_used % 16, "term": terms_used, "along": pd.Series([v.astype(np.float32) for v in new.values()], dtype=object)})
 
         def add_up(rows: pd.DataFrame) -> pd.DataFrame:
             used, place = np.unique(rows["term"], return_inverse=True)

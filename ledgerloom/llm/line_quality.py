@@ -103,7 +103,9 @@ def judge_documents(docs: DataFrame, rules: LineRules = RULES) -> DataFrame:
 def clean_documents(docs: DataFrame, rules: LineRules = RULES) -> DataFrame:
     """The accepted documents with their failing lines removed, in the columns of ``docs``."""
     named = docs.select(F.struct("*").alias("_row"), "text")
-    kept = judge_documents(named, rules).where("kept").select("_row.*", F.col("clean_text").alias("_clean"))
+    # A plain filter would be pushed below the counts and repeat them for every word; a generator is not.
+    accepted = F.when(F.col("kept"), F.array(F.struct("_row", F.col("clean_text").alias("_clean"))))
+    kept = judge_documents(named, rules).select(F.explode_outer(accepted).alias("_kept")).where(F.col("_kept").isNotNull()).select("_kept._row.*", "_kept._clean")
     return replace_text(kept, F.col("_clean")).select(*docs.columns)
 
 
