@@ -65,6 +65,13 @@ SELECT row_number() OVER (ORDER BY seq) AS audit_id, seq, product_id, CAST(balan
 FROM full_led WHERE status = 'accepted'
 """
 
+STATUS_HISTORY_SQL = _LEDGER + """
+SELECT seq, product_id, CAST(balance_after AS BIGINT) AS quantity,
+  CASE WHEN balance_after <= 20 THEN 'Low Stock' ELSE 'In Stock' END AS stock_status,
+  moved_at AS from_at, lead(moved_at) OVER (PARTITION BY product_id ORDER BY seq) AS until_at
+FROM full_led WHERE status = 'accepted'
+"""
+
 LOW_STOCK_ALERTS_SQL = _LEDGER + """
 SELECT seq, product_id, CAST(balance_after AS BIGINT) AS new_quantity,
   '⚠ Low stock warning for Product ID ' || product_id || '. Current quantity is ' || balance_after AS message

@@ -19,7 +19,7 @@ from ledgerloom.functions.text import day_month_year, fit, lakh_grouped, pad_lef
 from ledgerloom.operators.numbering import dense_number
 from ledgerloom.operators.scan import neighbours
 from ledgerloom.plans.reports import assemble, header_lines, write_report_files
-from ledgerloom.sources.tables import read_table, store, write_table
+from ledgerloom.sources.tables import append_numbered, read_table, store, write_table
 
 RESET_NOTICE = "⚠ Payroll reset for Employee ID "
 
@@ -81,7 +81,7 @@ def surviving_payslips(issued: DataFrame) -> DataFrame:
     )
 
 
-def salary_changes(replayed: DataFrame, actor: str) -> DataFrame:
+def salary_changes(replayed: DataFrame, actor: str, first_id: int = 1) -> DataFrame:
     """One audit row per raise of a known employee: old and new salary, time and user."""
     raises = replayed.where(F.col("call_type") == "RAISE").select(
         "seq",
@@ -91,7 +91,7 @@ def salary_changes(replayed: DataFrame, actor: str) -> DataFrame:
         F.col("called_at").alias("change_date"),
         F.lit(actor).alias("changed_by"),
     )
-    return dense_number(raises, ["seq"], "audit_id").select(
+    return dense_number(raises, ["seq"], "audit_id", start=first_id).select(
         "audit_id", "employee_id", "old_basic_salary", "new_basic_salary", "change_date", "changed_by"
     )
 
@@ -241,9 +241,9 @@ def payslips_issued(spark: SparkSession, root: str) -> DataFrame:
 def salary_audit(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:
     """Salary audit rows of all raises of known employees, appended to the audit table."""
     employees, calls = _inputs(spark, root)
-    rows = salary_changes(replayed_calls(employees, calls), resolve_actor(spark, actor)).checkpoint(eager=True)
-    store(rows, run_dir(spark, "payroll", out_dir), "salary_audit", mode="append")
-    return rows
+    replayed, who = replayed_calls(employees, calls), resolve_actor(spark, actor)
+    path = f"{run_dir(spark, 'payroll', out_dir)}/salary_audit"
+    return append_numbered(spark, path, "audit_id", lambda first: salary_changes(replayed, who, first))
 
 
 def payroll_reset_notices(spark: SparkSession, root: str) -> DataFrame:
@@ -278,13 +278,18 @@ def department_payroll_totals(spark: SparkSession, root: str) -> DataFrame:
     return department_month_totals(read_table(spark, root, "departments"), employees, surviving_payslips(issued))
 
 
-def department_salary_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Salary report lines of every department, each report also written as one text file."""
+def department_report_lines(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Salary report lines of every department, stored in ``folder``."""
     employees, _ = _inputs(spark, root)
     _, issued = _issued(spark, root)
     lines = department_lines(read_table(spark, root, "departments"), employees, surviving_payslips(issued))
+    return store(lines, folder, "department_report_lines")
+
+
+def department_salary_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Salary report lines of every department, each report also written as one text file."""
     base = run_dir(spark, "payroll", out_dir)
-    lines = store(lines, base, "department_report_lines")
+    lines = department_report_lines(spark, root, base)
     write_report_files(lines, "department_id", f"{base}/department_reports")
     return lines
 
@@ -297,7 +302,8 @@ def payroll_batch(spark: SparkSession, root: str, actor="default", out_dir: str
     replayed = write_table(replayed_calls(employees, calls), f"{base}/_replayed")
     issued = write_table(issued_payslips(replayed), f"{base}/payslips_issued")
     survivors = write_table(surviving_payslips(issued), f"{base}/salary_details")
-    write_table(salary_changes(replayed, resolve_actor(spark, actor)), f"{base}/salary_audit", mode="append")
+    who = resolve_actor(spark, actor)
+    append_numbered(spark, f"{base}/salary_audit", "audit_id", lambda first: salary_changes(replayed, who, first))
     write_table(reset_notices(replayed, issued), f"{base}/reset_notices")
     write_table(call_messages(replayed, issued), f"{base}/messages")
     write_table(employees_updated(employees, calls), f"{base}/employees")

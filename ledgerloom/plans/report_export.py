@@ -2,7 +2,7 @@
 
 Lines are repartitioned by report key and sorted by line number inside each task, then written
 with ``partitionBy``: every report lands in its own folder as a single file with its lines in
-order. The written files are read back to count the lines actually stored.
+order. Line counts come from the stored lines that the files are written from.
 """
 
 from __future__ import annotations
@@ -19,9 +19,9 @@ def export_reports(spark: SparkSession, root: str, out_dir: str | None = None) -
     """Department salary reports, category stock reports and student report cards, each report
     in its own file under a folder per report type. Returns (report, report_key, line_count)."""
     base = run_dir(spark, "reports", out_dir)
-    departments = payroll.department_salary_report(spark, root, out_dir=f"{base}/_lines")
-    categories = inventory.category_stock_report(spark, root, out_dir=f"{base}/_lines")
-    students = exams.student_report_card(spark, root, out_dir=f"{base}/_lines")
+    departments = payroll.department_report_lines(spark, root, f"{base}/_lines")
+    categories = inventory.category_report_lines(spark, root, f"{base}/_lines")
+    students = exams.stored_report_cards(spark, root, f"{base}/_lines")
     parts = [
         write_report_files(departments, "department_id", f"{base}/department").select(
             F.lit("department").alias("report"), "report_key", "line_count"

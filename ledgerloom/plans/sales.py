@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
@@ -54,6 +54,47 @@ def _typed_lines(lines: DataFrame, fields: dict) -> DataFrame:
 # ---------------------------------------------------------------- staging
 
 
+def json_quantity(probe: Column, key: str) -> Column:
+    """A number of units, rounded to a whole one."""
+    return json_rounded(probe, key, 0).try_cast("bigint")
+
+
+def json_price(probe: Column, key: str) -> Column:
+    """A price with two decimals; NULL from a hundred million on."""
+    return json_rounded(probe, key, 2).try_cast("decimal(10,2)")
+
+
+def line_total(quantity: Column, unit_price: Column) -> Column:
+    return (quantity.cast("decimal(20,0)") * unit_price).try_cast("decimal(20,2)")
+
+
+#: How each feed's typed keys are read. Other keys are plain text.
+TYPED_KEYS = {
+    "customers": {"customer_id": json_id, "created_at": json_timestamp},
+    "transactions": {
+        "transaction_id": json_id, "customer_id": json_id, "product_id": json_id,
+        "quantity": json_quantity, "unit_price": json_price, "transaction_date": json_date,
+    },
+    "products": {"product_id": json_id, "unit_price": json_price, "supplier_id": json_id},
+}
+
+
+def untyped_values(lines: DataFrame, feed: str) -> DataFrame:
+    """Values of well-formed lines that staging turns into NULL because they do not fit their type."""
+    p = F.col("_probe")
+
+    def entry(failed: Column, key: str, value: Column) -> Column:
+        return F.when(failed, F.struct(F.lit(key).alias("key_name"), value.cast("string").alias("value")))
+
+    found = [entry(json_text(p, k).isNotNull() & read(p, k).isNull(), k, json_text(p, k)) for k, read in TYPED_KEYS[feed].items()]
+    if feed == "transactions":
+        quantity, price = json_quantity(p, "quantity"), json_price(p, "unit_price")
+        overflow = quantity.isNotNull() & price.isNotNull() & line_total(quantity, price).isNull()
+        found.append(entry(overflow, "transaction_total", F.lit(None)))
+    rows = F.filter(F.array(*found), lambda r: r.isNotNull())
+    return with_parsed(lines).select(F.lit(feed).alias("feed"), "file_name", "line_no", F.inline(F.when(F.col("_well_formed"), rows)))
+
+
 def staged_customers(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Typed customers, one row per well-formed line, repeats kept."""
     typed = _typed_lines(lines, {
@@ -72,8 +113,8 @@ def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "transaction_id": lambda p: json_id(p, "transaction_id"),
         "customer_id": lambda p: json_id(p, "customer_id"),
         "product_id": lambda p: json_id(p, "product_id"),
-        "quantity": lambda p: json_rounded(p, "quantity", 0).try_cast("bigint"),
-        "unit_price": lambda p: json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)"),
+        "quantity": lambda p: json_quantity(p, "quantity"),
+        "unit_price": lambda p: json_price(p, "unit_price"),
         "transaction_date": lambda p: json_date(p, "transaction_date"),
     })
     return typed.select(
@@ -84,9 +125,7 @@ def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "product_id",
         "quantity",
         "unit_price",
-        (F.col("quantity").cast("decimal(20,0)") * F.col("unit_price"))
-        .try_cast("decimal(20,2)")
-        .alias("transaction_total"),
+        line_total(F.col("quantity"), F.col("unit_price")).alias("transaction_total"),
         "transaction_date",
         F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
     )
@@ -98,7 +137,7 @@ def staged_products(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "product_id": lambda p: json_id(p, "product_id"),
         "product_name": lambda p: json_text(p, "product_name"),
         "category": lambda p: json_text(p, "category"),
-        "unit_price": lambda p: json_rounded(p, "unit_price", 2).try_cast("decimal(10,2)"),
+        "unit_price": lambda p: json_price(p, "unit_price"),
         "supplier_id": lambda p: json_id(p, "supplier_id"),
     })
     return typed.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
@@ -397,6 +436,12 @@ def customer_key_duplicates(spark: SparkSession, root: str, as_of="default") ->
     return repeated_customer_keys(c)
 
 
+def untyped_feed_values(spark: SparkSession, root: str) -> DataFrame:
+    """Feed values that cannot take their column's type, to repair them at the source."""
+    parts = [untyped_values(feed_lines(spark, root, f), f) for f in FEEDS]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
 def feed_preview(spark: SparkSession, root: str) -> DataFrame:
     """Five lines of each raw feed."""
     return preview({f: feed_lines(spark, root, f) for f in FEEDS})
@@ -421,7 +466,8 @@ def _register(spark: SparkSession, base: str, layer: str, table: str) -> None:
 
 
 def sales_full_refresh(
-    spark: SparkSession, root: str, as_of="default", out_dir: str | None = None, catalog: bool = False
+    spark: SparkSession, root: str, as_of="default", out_dir: str | None = None, catalog: bool = False,
+    delivered_before: _dt.date | None = None,
 ) -> DataFrame:
     """Rebuild raw, staging and production from the feeds, define the three views and append
     one audit row per written table to the load-audit history. Layer tables are replaced; the
@@ -429,7 +475,8 @@ def sales_full_refresh(
 
     Each layer is written and read back before the next is built, so every later step reads
     stored Parquet rather than recomputing the JSON parse. With ``catalog`` the layer tables are
-    also named ``raw.*``, ``staging.*`` and ``production.*`` in the session catalog.
+    also named ``raw.*``, ``staging.*`` and ``production.*`` in the session catalog. With
+    ``delivered_before`` only feed files delivered before that day are read.
     """
     ts = resolve_as_of(spark, as_of)
     base = run_dir(spark, "sales", out_dir)
@@ -451,7 +498,7 @@ def sales_full_refresh(
             _register(spark, base, stage, table)
         return stored
 
-    raw = {f: _write("raw", FEEDS[f], feed_lines(spark, root, f), audited=False) for f in FEEDS}
+    raw = {f: _write("raw", FEEDS[f], feed_lines(spark, root, f, delivered_before), audited=False) for f in FEEDS}
     c = _write("staging", "customers", staged_customers(raw["customers"], ts))
     t = _write("staging", "transactions", staged_transactions(raw["transactions"], ts))
     p = _write("staging", "products", staged_products(raw["products"], ts))
@@ -469,6 +516,20 @@ def _append_audit(spark: SparkSession, base: str, rows: list[tuple]) -> DataFram
     return run
 
 
-def load_audit_history(spark: SparkSession, out_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, out_dir: str) -> DataFrame:
     """All audit rows of every run, newest first."""
     return spark.read.parquet(f"{out_dir}/audit/load_audit").orderBy(F.col("load_timestamp").desc())
+
+
+#: New Year's refreshes whose row counts are compared.
+REFRESH_DAYS = (_dt.date(2023, 1, 1), _dt.date(2024, 1, 1), _dt.date(2025, 1, 1))
+
+
+def load_audit_history(spark: SparkSession, root: str, out_dir: str | None = None, days: tuple[_dt.date, ...] = REFRESH_DAYS) -> DataFrame:
+    """Replay a refresh per day, each over the files delivered by then and the last over all of
+    them, and return the load audit of all refreshes, newest first."""
+    base = run_dir(spark, "sales", out_dir)
+    for day in days:
+        as_of = _dt.datetime.combine(day, _dt.time())
+        sales_full_refresh(spark, root, as_of, base, delivered_before=None if day == days[-1] else day)
+    return load_audit(spark, base)

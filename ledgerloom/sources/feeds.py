@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as _dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerloom.functions.json_fields import is_object_line, wrapped
@@ -22,9 +24,17 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def feed_lines(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    """All lines of one feed with the declared line schema."""
-    df = spread(read_table(spark, root, FEEDS[feed]))
+def delivery_day(file_name: Column) -> Column:
+    """The first folder of a landing path that is a date, or NULL."""
+    folders = F.split(file_name, "/")
+    days = F.transform(F.slice(folders, 1, F.size(folders) - 1), lambda f: F.when(f.rlike(r"^\d{4}-\d{2}-\d{2}$"), f.try_cast("date")))
+    return F.get(F.filter(days, lambda d: d.isNotNull()), F.lit(0))
+
+
+def feed_lines(spark: SparkSession, root: str, feed: str, before: _dt.date | None = None) -> DataFrame:
+    """All lines of one feed with the declared line schema, or those delivered before a day."""
+    table = read_table(spark, root, FEEDS[feed])
+    df = spread(table if before is None else table.where(delivery_day(F.col("file_name")) < F.lit(before)))
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),
