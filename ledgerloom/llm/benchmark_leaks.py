@@ -1,8 +1,10 @@
 """Benchmark decontamination: latent semantic search for test items inside a corpus.
 
-Benchmark items become TF-IDF vectors, weighted by how many documents of the corpus use a word. A
-randomised singular value decomposition, run as Spark jobs, gives their latent space. Every
-window of every document is projected into it; windows with a high cosine to an item are
+Benchmark items are cut into passages of half a window, so that every passage of a copy lies whole
+in some window of the document, however long the item is. Passages become TF-IDF vectors, weighted
+by how many documents of the corpus use a word. Each group of passages gets its own latent space by
+a randomised singular value decomposition, with as many directions as passages, so a larger
+benchmark takes more groups and loses nothing. Windows that hold enough of a passage's weight are
 candidates. A candidate is a leak if enough of the item's words follow in the same order, and,
 where words were changed, if the answer is there as well.
 """
@@ -26,8 +28,10 @@ from ledgerloom.sources.tables import read_table
 class LeakLimits:
     """Sizes of the latent index and limits of the tests.
 
-    ``terms`` and ``rank`` bound what is broadcast, whatever the corpus holds; ``items_per_pass``
-    bounds the items searched for at once, and a larger benchmark takes several passes.
+    ``rank`` is the number of directions of a latent space and of the passages that share it.
+    ``terms``, ``rank`` and ``groups_per_pass`` bound what is broadcast, whatever the corpus holds;
+    a larger benchmark takes several passes. ``min_weight`` is the share of a passage's weight that
+    a window must hold.
     """
 
     terms: int = 1 << 17
@@ -35,15 +39,14 @@ class LeakLimits:
     spare: int = 16
     rounds: int = 1
     window: int = 24
-    gate_words: int = 12
-    gate_share: float = 0.6
-    min_cosine: float = 0.48
+    min_weight: float = 0.3
     min_common: float = 0.6
     surely_common: float = 0.8
     answer_share: float = 0.25
     min_answer: float = 0.5
     min_item_words: int = 5
     items_per_pass: int = 20_000
+    groups_per_pass: int = 64
 
 
 LIMITS = LeakLimits()
@@ -77,119 +80,132 @@ def document_counts(docs: DataFrame, limits: LeakLimits = LIMITS) -> tuple[np.nd
     return counts[:-1], int(counts[-1])
 
 
-def latent_space(items: DataFrame, idf: np.ndarray, limits: LeakLimits = LIMITS) -> tuple[np.ndarray, np.ndarray]:
-    """The items' terms, and for each its row of orthonormal directions that carry most of their TF-IDF weight.
+def passages_of(words: np.ndarray, size: int) -> list[tuple[int, np.ndarray]]:
+    """Place and words of the passages of about equal length, at most ``size`` words, that make up an item."""
+    parts = np.array_split(words, -(-len(words) // size))
+    return list(zip(np.cumsum([0, *map(len, parts)]).tolist(), parts))
 
-    Each round multiplies the directions by the items' term products. Tasks add up their own items'
-    share, Spark sums the shares, and the small result is made orthonormal here.
+
+def latent_weights(passages: list[np.ndarray], idf: np.ndarray, limits: LeakLimits = LIMITS) -> tuple[np.ndarray, np.ndarray]:
+    """The passages' terms, and the share of each passage's weight that one occurrence of a term brings.
+
+    Terms and passages are compared in the latent space of the passages. As the projection is linear,
+    the shares of a window's words add up to the share that the window holds.
     """
-    spark, width = items.sparkSession, limits.rank + limits.spare
-    known, space = np.zeros(0, int), np.zeros((0, width), np.float32)
-    for step in range(limits.rounds + 1):
-        sent = spark.sparkContext.broadcast((known, space, idf))
-
-        def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            old_terms, old, weights = sent.value
-            start = lambda term: np.random.default_rng(term).standard_normal(width)
-            new: dict[int, np.ndarray] = {}
-            for batch in batches:
-                for words in word_terms(batch["text"].tolist(), limits.terms):
-                    used, times = np.unique(words, return_counts=True)
-                    row = times * weights[used]
-                    row = row / max(np.linalg.norm(row), 1e-9)
-                    along = row @ (old[np.searchsorted(old_terms, used)] if step else np.stack([*map(start, used.tolist()), np.zeros(width)])[:-1])
-                    for term, weight in zip(used.tolist(), row):
-                        new[term] = new.get(term, 0) + weight * along
-            terms_used = np.array(list(new), np.int32)
-            yield pd.DataFrame({"part": terms_used % 16, "term": terms_used, "along": pd.Series([v.astype(np.float32) for v in new.values()], dtype=object)})
-
-        def add_up(rows: pd.DataFrame) -> pd.DataFrame:
-            used, place = np.unique(rows["term"], return_inverse=True)
-            summed = np.zeros((len(used), width), np.float32)
-            np.add.at(summed, place, np.stack(rows["along"].to_numpy()))
-            return pd.DataFrame({"term": used, "along": list(summed)})
-
-        summed = (
-            items.mapInPandas(multiply, "part int, term int, along array<float>")
-            .groupBy("part").applyInPandas(add_up, "term int, along array<float>").toPandas()
-        )
-        sent.unpersist()
-        if not len(summed):
-            break
-        summed = summed.sort_values("term")
-        known = summed["term"].to_numpy(int)
-        left, sizes, _ = np.linalg.svd(np.stack(summed["along"].to_numpy()), full_matrices=False)
-        space = np.zeros((len(known), width), np.float32)
-        space[:, : left.shape[1]] = left * (sizes > 1e-6 * sizes.max())
-    return known, space[:, : limits.rank]
-
-
-def common_words(a: np.ndarray, b: np.ndarray) -> int:
-    """Length of the longest common subsequence, one machine operation per word of ``b``."""
+    terms, place = np.unique(np.concatenate(passages), return_inverse=True)
+    rows = np.zeros((len(passages), len(terms)))
+    np.add.at(rows, (np.repeat(np.arange(len(passages)), [len(p) for p in passages]), place), idf[terms][place])
+    lengths = np.linalg.norm(rows, axis=1, keepdims=True)
+    rows /= lengths
+    space = np.random.default_rng(len(terms)).standard_normal((len(terms), limits.rank + limits.spare))
+    for _ in range(limits.rounds + 1):
+        space = np.linalg.qr(rows.T @ (rows @ space))[0]
+    turn = np.linalg.svd(rows @ space, full_matrices=False)[2]
+    space = space @ turn[: limits.rank].T
+    return terms, ((space * idf[terms, None]) @ (rows @ space / lengths).T).astype(np.float32)
+
+
+def word_places(words: np.ndarray) -> dict[int, int]:
+    """For each term, a number whose bits say where it stands."""
     places: dict[int, int] = {}
-    for i, term in enumerate(a.tolist()):
+    for i, term in enumerate(words.tolist()):
         places[term] = places.get(term, 0) | 1 << i
-    full = row = (1 << len(a)) - 1
-    for term in b.tolist():
+    return places
+
+
+def common_words(places: dict[int, int], size: int, text: list[int]) -> int:
+    """Length of the longest common subsequence of ``size`` words and a text, one machine operation per shared word."""
+    full = row = (1 << size) - 1
+    for term in text:
         met = row & places.get(term, 0)
         row = (row + met | row - met) & full
-    return len(a) - row.bit_count()
+    return size - row.bit_count()
 
 
 class LeakIndex:
-    """Items in the latent space, and the directions of the terms that they use."""
+    """Groups of passages in their latent spaces, and the items that they come from.
 
-    def __init__(self, limits: LeakLimits, idf: np.ndarray, known: np.ndarray, space: np.ndarray, ids: list, texts: list[str]):
-        self.limits, self.idf = limits, idf.astype(np.float32)
+    ``groups`` holds (item, place in the item, words) of every passage of a group, ``weights`` the
+    group's latent weights.
+    """
+
+    def __init__(self, limits: LeakLimits, idf: np.ndarray, items: dict[int, tuple[object, np.ndarray]], groups: list, weights: list):
+        self.limits, self.idf, self.items = limits, idf.astype(np.float32), items
+        self.passages = [[(item, place, len(words)) for item, place, words in group] for group in groups]
+        known = np.unique(np.concatenate([terms for terms, _ in weights]))
         self.row = np.zeros(limits.terms, np.int32)
         self.row[known] = np.arange(1, len(known) + 1)
-        self.directions = np.concatenate((np.zeros((1, space.shape[1]), np.float32), space * self.idf[known, None]))
-        words = word_terms(texts, limits.terms)
-        self.ids = [i for i, w in zip(ids, words) if len(w) >= limits.min_item_words]
-        self.words = [w for w in words if len(w) >= limits.min_item_words]
-        lengths = [np.linalg.norm((c := np.unique(w, return_counts=True))[1] * self.idf[c[0]]) for w in self.words]
-        self.vectors = np.array([self.directions[self.row[w]].sum(axis=0) / n for w, n in zip(self.words, lengths)], np.float32).reshape(-1, space.shape[1])
-
-        runs = [np.convolve(np.square(self.idf[w]), np.ones(min(limits.gate_words, len(w)))).max() for w in self.words]
-        self.floor = limits.gate_share * min(runs, default=0.0)
-
-    def candidates(self, doc: np.ndarray) -> Iterator[tuple[int, int, float]]:
-        """(first word of the window, item, cosine) of every window close to an item.
-
-        Only windows are projected in which a few successive words belong mostly to items and carry
-        at least the weight that the lightest item has in so many words.
+        self.tables = [np.concatenate((np.zeros((1, table.shape[1]), np.float32), table)) for _, table in weights]
+        self.places = np.zeros((len(weights), len(known) + 1), np.int32)
+        self.most = np.zeros((len(known) + 1, len(weights)), np.float32)
+        for g, (terms, table) in enumerate(weights):
+            self.places[g, self.row[terms]] = np.arange(1, len(terms) + 1)
+            self.most[self.row[terms], g] = np.maximum(table.max(axis=1), 0)
+        self.known = {item: word_places(words) for item, (_, words) in items.items()}
+
+    def candidates(self, doc: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """(first word of the window, group, passage) of every window close to a passage.
+
+        Windows overlap by half, so halves are summed once. The most that each word can bring to any
+        passage of a group rules out windows before they are compared.
         """
-        size, half, gate = self.limits.window, self.limits.window // 2, min(self.limits.gate_words, len(doc))
-        rows, weight = self.row[doc], np.square(self.idf[doc])
-        total = np.concatenate(([0.0], np.cumsum(weight, dtype=np.float64)))
-        known = np.concatenate(([0.0], np.cumsum(weight * (rows > 0), dtype=np.float64)))
-        held = known[gate:] - known[:-gate]
-        dense = np.flatnonzero((held >= self.limits.gate_share * (total[gate:] - total[:-gate])) & (held >= self.floor))
-        last = max(len(doc) - half, 1)
-        near = np.unique(np.concatenate((dense // half, np.maximum(dense // half - 1, 0)))) * half
-        for starts in np.array_split(near[near < last], len(near) // 1000 + 1):
-            at = starts[:, None] + np.arange(size)
-            inside = np.where(at < len(doc), rows[np.minimum(at, len(doc) - 1)], 0)
-            length = np.sqrt(np.maximum(total[np.minimum(starts + size, len(doc))] - total[starts], 1e-9))
-            cosine = self.directions[inside].sum(axis=1) @ self.vectors.T / length[:, None]
-            for w, item in np.argwhere(cosine >= self.limits.min_cosine):
-                yield int(starts[w]), int(item), float(cosine[w, item])
+        half, least = self.limits.window // 2, self.limits.min_weight
+        rows = np.zeros((max(-(-len(doc) // half), 2), half), np.int32)
+        rows.reshape(-1)[: len(doc)] = self.row[doc]
+        for first in range(0, len(rows) - 1, 250):
+            some = rows[first : first + 251]
+            most = self.most[some].sum(axis=1)
+            near = most[:-1] + most[1:] >= least
+            for g in np.flatnonzero(near.any(axis=0)).tolist():
+                windows = np.flatnonzero(near[:, g])
+                used = np.union1d(windows, windows + 1)
+                sums = self.tables[g][self.places[g][some[used]]].sum(axis=1)
+                at = np.searchsorted(used, windows)
+                held = sums[at] + sums[at + 1]
+                for w, passage in np.argwhere(held >= least).tolist():
+                    yield (first + int(windows[w])) * half, g, passage
+
+    def cosine(self, a: np.ndarray, b: np.ndarray) -> float:
+        """Cosine of the TF-IDF vectors of two word lists."""
+        terms, place = np.unique(np.concatenate((a, b)), return_inverse=True)
+        x, y = (np.bincount(p, minlength=len(terms)) * self.idf[terms] for p in (place[: len(a)], place[len(a) :]))
+        return float(x @ y / max(np.linalg.norm(x) * np.linalg.norm(y), 1e-9))
 
     def leaks(self, doc: np.ndarray) -> dict[int, tuple[float, float]]:
-        """Item -> (cosine, share of its words found in order) for every item that a document holds."""
+        """Item -> (cosine, share of its words found in order) for every item that a document holds.
+
+        The words before and after a passage are looked for in twice as many words of the document.
+        """
         found: dict[int, tuple[float, float]] = {}
-        for start, item, cosine in self.candidates(doc) if len(doc) and len(self.ids) else ():
-            words = self.words[item]
+        for start, g, passage in self.candidates(doc) if len(doc) else ():
+            item, place, size = self.passages[g][passage]
             if item in found and found[item][1] == 1:
                 continue
-            around = doc[max(0, start - len(words)) : start + self.limits.window + len(words)]
-            share = common_words(words, around) / len(words)
+            words, known = self.items[item][1], self.known[item]
+            around = doc[max(0, start - 2 * place) : start + self.limits.window + 2 * (len(words) - place - size)].tolist()
+            shared = [term for term in around if term in known]
+            if len(shared) < self.limits.min_common * len(words):
+                continue
+            share = common_words(known, len(words), shared) / len(words)
             answer = words[-max(int(len(words) * self.limits.answer_share), 3) :]
-            if share >= self.limits.surely_common or share >= self.limits.min_common and common_words(answer, around) >= self.limits.min_answer * len(answer):
-                found[item] = max(found.get(item, (0.0, 0.0)), (cosine, share), key=lambda x: x[1])
+            if share >= self.limits.surely_common or share >= self.limits.min_common and common_words(word_places(answer), len(answer), shared) >= self.limits.min_answer * len(answer):
+                close = self.cosine(words[place : place + size], doc[start : start + self.limits.window])
+                found[item] = max(found.get(item, (0.0, 0.0)), (close, share), key=lambda x: x[1])
         return found
 
 
+def leak_indexes(spark: SparkSession, ids: list, texts: list[str], idf: np.ndarray, limits: LeakLimits = LIMITS) -> Iterator[LeakIndex]:
+    """Indexes that together hold all passages of the items; one Spark task works out each latent space."""
+    items = {i: (item_id, words) for i, (item_id, words) in enumerate(zip(ids, word_terms(texts, limits.terms))) if len(words) >= limits.min_item_words}
+    passages = [(i, place, part) for i, (_, words) in items.items() for place, part in passages_of(words, limits.window // 2)]
+    groups = [passages[k : k + limits.rank] for k in range(0, len(passages), limits.rank)]
+    for k in range(0, len(groups), limits.groups_per_pass):
+        some = groups[k : k + limits.groups_per_pass]
+        words = [[part for _, _, part in group] for group in some]
+        weights = spark.sparkContext.parallelize(words, len(words)).map(lambda group: latent_weights(group, idf, limits)).collect()
+        yield LeakIndex(limits, idf, {i: items[i] for group in some for i, _, _ in group}, some, weights)
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LIMITS) -> DataFrame:
     """doc_id, item_id, ``cosine`` and ``common`` (share of the item's words) for every leaked item.
 
@@ -203,21 +219,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, limits: LeakLimits = LIMIT
     items = benchmark.select("item_id", present(F.col("text")).alias("text")).distinct()
     counts, n_docs = document_counts(docs, limits)
     idf = np.log((n_docs + 1) / (counts + 1)) + 0.1
-    known, space = latent_space(items.select("text"), idf, limits)
     passes = -(-items.count() // limits.items_per_pass)
     found = spark.createDataFrame([], schema)
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toPandas()
-        index = spark.sparkContext.broadcast(LeakIndex(limits, idf, known, space, part["item_id"].tolist(), part["text"].tolist()))
+        for index in leak_indexes(spark, part["item_id"].tolist(), part["text"].tolist(), idf, limits):
+            sent = spark.sparkContext.broadcast(index)
 
-        def search(batches: Iterator[pd.DataFrame], index=index) -> Iterator[pd.DataFrame]:
-            leaks = index.value
-            for batch in batches:
-                texts = word_terms(batch["text"].tolist(), limits.terms)
-                rows = [(doc, leaks.ids[i], *how) for doc, words in zip(batch["doc_id"], texts) for i, how in leaks.leaks(words).items()]
-                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common"])
+            def search(batches: Iterator[pd.DataFrame], sent=sent) -> Iterator[pd.DataFrame]:
+                index = sent.value
+                for batch in batches:
+                    texts = word_terms(batch["text"].tolist(), limits.terms)
+                    rows = [(doc, index.items[i][0], *how) for doc, words in zip(batch["doc_id"], texts) for i, how in index.leaks(words).items()]
+                    yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common"])
 
-        found = found.unionByName(docs.select("doc_id", present(F.col("text")).alias("text")).mapInPandas(search, schema))
+            found = found.unionByName(docs.select("doc_id", present(F.col("text")).alias("text")).mapInPandas(search, schema))
     return found.groupBy("doc_id", "item_id").agg(F.max("cosine").alias("cosine"), F.max("common").alias("common"))
 
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import struct
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -127,6 +128,16 @@ def test_benchmark_items_are_found_even_when_reworded(spark):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_exact_copies_are_found_among_thousands_of_items(spark):
+    texts = [prose(10_000 + i, 10 + i % 40) for i in range(3000)]
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    copied = range(0, 3000, 15)
+    docs = documents(spark, [prose(i, 30) + " " + texts[i] + " " + prose(i + 1, 20) for i in copied])
+    few = replace(benchmark_leaks.LIMITS, groups_per_pass=20)
+    for limits in (benchmark_leaks.LIMITS, few):
+        assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items, limits).collect()) == list(enumerate(copied))
+
+
 def test_toxic_passage_in_a_long_text(spark):
     # Made-up insult "grulk"; labels say which texts use it.
     texts = [prose(i, 60) + (" you grulk grulkish grulk " if i % 4 == 0 else " you there ") + prose(i + 1000, 60) for i in range(240)]
