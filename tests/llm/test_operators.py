@@ -138,6 +138,19 @@ def test_exact_copies_are_found_among_thousands_of_items(spark):
         assert sorted((r.doc_id, r.item_id) for r in benchmark_leaks.find_leaks(docs, items, limits).collect()) == list(enumerate(copied))
 
 
+def test_long_items_are_found_with_two_fifths_of_the_words_changed(spark):
+    texts = [prose(10_000 + i, words) for i, words in enumerate([6, 12, 25, 40, 60, 110, 200] * 6)]
+    docs = []
+    for i, text in enumerate(texts):
+        words = text.split()
+        if len(words) >= 25:
+            words = [f"changed{i}x{k}" if k % 5 in (1, 3) else word for k, word in enumerate(words)]
+        docs.append(" ".join([prose(i, 20 + i), *words, prose(i + 1, 30)]))
+    items = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    found = benchmark_leaks.find_leaks(documents(spark, docs), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(i, i) for i in range(len(texts))]
+
+
 def test_toxic_passage_in_a_long_text(spark):
     # Made-up insult "grulk"; labels say which texts use it.
     texts = [prose(i, 60) + (" you grulk grulkish grulk " if i % 4 == 0 else " you there ") + prose(i + 1000, 60) for i in range(240)]
