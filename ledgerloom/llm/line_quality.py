@@ -51,12 +51,15 @@ def word_chars(text: Column) -> Column:
 
 
 def line_fails(line: Column, rules: LineRules = RULES) -> Column:
-    """Whether a line with at least one word is clutter, shouting, page furniture or a word list."""
+    """Whether a line with at least one word is clutter, shouting, page furniture or a word list.
+
+    Only scripts with upper and lower case can shout.
+    """
     words = F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1
     return (
         (n_symbols(line) > rules.max_symbols_per_word * words)
         | ((words <= rules.furniture_words) & line.rlike("(?i)" + "|".join(BOILERPLATE)))
-        | ((words >= rules.shouted_words) & ~line.rlike(r"\p{Ll}"))
+        | ((words >= rules.shouted_words) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}"))
         | ~line.rlike(r"\p{L}")
         | ((words >= rules.long_line_words) & ~line.rlike(SENTENCE_MARKS))
     )

@@ -72,6 +72,15 @@ def test_quality_keeps_prose_and_counts_repeats(spark):
     assert line_quality.clean_documents(docs).columns == docs.columns
 
 
+def test_quality_keeps_scripts_without_letter_case(spark):
+    pick = random.Random(8)
+    # Made-up words in Arabic, Hindi and Korean letters, and the same length of text in capitals.
+    texts = ["\n".join(" ".join("".join(pick.choices(letters, k=4)) for _ in range(20)) + "." for _ in range(4)) for letters in ("ابتثجحخدذر", "कखगघचछजटडत", "가나다라마바사아자차", "ABCDEFGHIJ")]
+    got = {r.doc_id: r for r in line_quality.judge_documents(documents(spark, texts)).collect()}
+    assert [got[i].kept for i in range(4)] == [True, True, True, False]
+    assert [got[i].clean_text for i in range(4)] == [*texts[:3], ""]
+
+
 def test_lines_of_many_sites_stay_once(spark):
     # Made-up notice on three sites, and a line that two sites share.
     docs = documents(spark, ["All text here is free.\nalpha", "beta\n All text here is free. ", "All text here is free.", "beta\ngamma"], sources=["a", "b", "c", "c"])
