@@ -31,7 +31,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Values worth a look: four digits in a row, with the letters, digits, dashes and slashes around them.
 DIGITS = re.compile(r"[0-9]{4,}")
 VALUE = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-/")
-#: Characters before a value in which its pattern (the last two words) is looked for.
+#: Characters before a value in which its pattern (the last words) is looked for.
 PATTERN_REACH = 48
 WORDS = re.compile(r"[^\W\d_]+")
 
@@ -69,9 +69,11 @@ def fixed_formats(text: str) -> list[tuple[int, int, int]]:
 
 
 def introduction(text: str, start: int) -> str | None:
-    """The pattern of a value: the last two words before it on its line."""
-    before = text[max(0, start - PATTERN_REACH):start].rpartition("\n")[2]
+    """The pattern of a value: the last two words before it on its line, or the line's start and its only word."""
+    _, cut, before = text[max(0, start - PATTERN_REACH):start].rpartition("\n")
     words = WORDS.findall(before.lower())
+    if len(words) == 1 and (cut or start <= PATTERN_REACH):
+        return "^ " + words[0]
     return " ".join(words[-2:]) if len(words) >= 2 else None
 
 
@@ -113,19 +115,21 @@ def trusted_patterns(mentions: DataFrame, rounds: int = 3, min_values: int = 3,
 
     Seeds have trust 1, other values start at 0. In each round a pattern's trust is the mean over
     its distinct values, with one untrusted value added so that rare patterns stay low; a value's
-    trust is that of its best pattern. A pattern counts from ``min_values`` distinct seeds on.
+    trust is that of its best pattern. A pattern counts while at least ``min_values`` of its
+    distinct values are trusted, whether they are seeds or were discovered in an earlier round.
     """
-    edges = mentions.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
-    supported = edges.groupBy("pattern").agg(F.sum("seed").alias("seeds")).where(F.col("seeds") >= min_values).select("pattern")
-    edges = edges.join(supported, "pattern").checkpoint()
+    edges = mentions.groupBy("pattern", "value").agg(F.max(F.col("seed").cast("double")).alias("seed")).checkpoint()
+
+    def counting(scored: DataFrame) -> DataFrame:
+        patterns = scored.groupBy("pattern").agg(
+            (F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust"), F.count_if(F.col("trust") >= min_trust).alias("trusted"))
+        return patterns.where((F.col("trusted") >= min_values) & (F.col("pattern_trust") >= min_trust)).select("pattern", "pattern_trust")
+
     scored = edges.withColumn("trust", F.col("seed"))
     for _ in range(rounds):
-        patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust"))
-        values = edges.join(patterns, "pattern").groupBy("value").agg(
-            F.greatest(F.max("seed"), F.max(F.when(F.col("pattern_trust") >= min_trust, F.col("pattern_trust")).otherwise(0.0))).alias("trust"))
-        scored = edges.join(values, "value").checkpoint()
-    patterns = scored.groupBy("pattern").agg((F.sum("trust") / (F.count("*") + 1)).alias("pattern_trust"))
-    return scored.join(patterns, "pattern").where((F.col("pattern_trust") >= min_trust) & (F.col("trust") >= min_trust) & (F.col("seed") == 0)).select("pattern", "value")
+        values = edges.join(counting(scored), "pattern").groupBy("value").agg(F.max("pattern_trust").alias("vouched"))
+        scored = edges.join(values, "value", "left").select("pattern", "value", "seed", F.greatest("seed", "vouched").alias("trust")).checkpoint()
+    return scored.join(counting(scored), "pattern").where((F.col("trust") >= min_trust) & (F.col("seed") == 0)).select("pattern", "value")
 
 
 def find_private_data(docs: DataFrame) -> DataFrame:

@@ -54,6 +54,16 @@ def test_private_data_offsets_and_discovery(spark):
     assert got[0] == "email:14:32" and got[6] == "id:16:26" and got[7] == "" and got[8] == "card:5:24,ip:41:49"
 
 
+def test_discovered_ids_vouch_for_new_patterns(spark):
+    # Made-up contact lines and badge numbers; no fixed format ever follows "badge no".
+    known = [f"Contact: user{i}@mail.example" for i in range(20)]
+    numbers = [f"Contact: 7700{i}" for i in range(5)]
+    badges = [f"his badge no 7700{i}" for i in range(5)]
+    docs = documents(spark, [*known, *numbers, *badges, "her badge no 88123", "some page no 88124"])
+    got = {r.doc_id: r.spans for r in private_data.private_data_report(docs).collect()}
+    assert [got[i] for i in range(20, 32)] == ["id:9:14"] * 5 + ["id:13:18"] * 6 + [""]
+
+
 def test_secrets_tell_copied_from_owned(spark):
     # Made-up credentials: one value that every owner copies, one that a single owner holds.
     shared, own = "token = abcdefgh12", "é password: 'zyxwvuts99'"
