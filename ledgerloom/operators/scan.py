@@ -11,34 +11,53 @@ table. The result is exact: only the chunk boundaries are approximate. Keys must
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ORD = "_sc_ord"
+_AT = "_sc_at"
 _CHUNK = "_sc_chunk"
 
 
-def _split_hot(df: DataFrame, key: str, order: Column, chunks: int | None) -> tuple[DataFrame, DataFrame | None]:
-    """(rows of ordinary keys, rows of hot keys with a chunk column, or None if no key is hot)."""
-    spark = df.sparkSession
-    n = chunks or max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    d = df.withColumn(_ORD, order.cast("double"))
+class HotKeys(NamedTuple):
+    """The keys that hold more than 1/chunks of all rows, and where their rows are cut."""
+
+    keys: list
+    cuts: list[float]
+
+
+def hot_keys(df: DataFrame, key: str, order: str | Column, chunks: int | None = None) -> HotKeys:
+    """Count the rows per key once, for all scans over rows like these."""
+    n = chunks or max(2, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Doubles only say where a chunk ends; large integers that look equal stay in one chunk.
+    d = df.select(key, (F.col(order) if isinstance(order, str) else order).cast("double").alias(_AT))
     per_key = d.groupBy(key).agg(F.count(F.lit(1)).alias("_sc_n"))
     total = per_key.agg(F.sum("_sc_n")).first()[0] or 0
-    hot_keys = [r[0] for r in per_key.where(F.col("_sc_n") > total / n).select(key).collect()]
-    if not hot_keys:
+    keys = [r[0] for r in per_key.where(F.col("_sc_n") > total / n).select(key).collect()]
+    if not keys:
+        return HotKeys([], [])
+    probs = [i / n for i in range(1, n)]
+    return HotKeys(keys, sorted(set(d.where(F.col(key).isin(keys)).approxQuantile(_AT, probs, 1.0 / (4 * n)))))
+
+
+def _split_hot(df: DataFrame, key: str, order: Column, chunks: int | None, hot: HotKeys | None = None) -> tuple[DataFrame, DataFrame | None]:
+    """(rows of ordinary keys, rows of hot keys with a chunk column, or None if no key is hot)."""
+    d = df.withColumn(_ORD, order)
+    keys, cuts = hot_keys(df, key, order, chunks) if hot is None else hot
+    if not keys:
         return d, None
-    hot = spark.createDataFrame([(k,) for k in hot_keys], d.select(key).schema).withColumn("_sc_hot", F.lit(True))
-    flagged = d.join(F.broadcast(hot), key, "left")
+    names = df.sparkSession.createDataFrame([(k,) for k in keys], d.select(key).schema).withColumn("_sc_hot", F.lit(True))
+    flagged = d.join(F.broadcast(names), key, "left")
     cold = flagged.where(F.col("_sc_hot").isNull()).drop("_sc_hot")
     hot_rows = flagged.where(F.col("_sc_hot").isNotNull()).drop("_sc_hot")
-    probs = [i / n for i in range(1, n)]
-    cuts = sorted(set(hot_rows.approxQuantile(_ORD, probs, 1.0 / (4 * n))))
     if not cuts:
         return cold, hot_rows.withColumn(_CHUNK, F.lit(0))
     splits = [float("-inf"), *cuts, float("inf")]
-    hot_rows = Bucketizer(splits=splits, inputCol=_ORD, outputCol=_CHUNK, handleInvalid="keep").transform(hot_rows)
+    cut = Bucketizer(splits=splits, inputCol=_AT, outputCol=_CHUNK, handleInvalid="keep")
+    hot_rows = cut.transform(hot_rows.withColumn(_AT, F.col(_ORD).cast("double"))).drop(_AT)
     return cold, hot_rows.withColumn(_CHUNK, F.col(_CHUNK).cast("int"))
 
 
@@ -50,37 +69,50 @@ def running_sum(
     sum_col: str,
     nulls_col: str,
     chunks: int | None = None,
+    lowest_col: str | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per ``key`` in ``order`` (ascending, unique within a key): the sum of non-NULL ``value``
-    over this and all earlier rows, and how many of those rows had a NULL ``value``."""
+    over this and all earlier rows, and how many of those rows had a NULL ``value``. With
+    ``lowest_col`` also the lowest such sum of any earlier row, NULL in the first one."""
     order_c = F.col(order) if isinstance(order, str) else order
     v = F.col(value) if isinstance(value, str) else value
-    cold, hot = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks)
+    cold, hot_rows = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks, hot)
     vz = F.coalesce(F.col("_sc_v"), F.lit(0))
     vn = F.col("_sc_v").isNull().cast("long")
     drop = ["_sc_v", _ORD, _CHUNK]
 
-    whole = Window.partitionBy(key).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, 0)
-    out = cold.withColumns({sum_col: F.sum(vz).over(whole), nulls_col: F.sum(vn).over(whole).cast("bigint")})
-    if hot is None:
+    whole = Window.partitionBy(key).orderBy(_ORD)
+    so_far, earlier = (whole.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    out = cold.withColumns({sum_col: F.sum(vz).over(so_far), nulls_col: F.sum(vn).over(so_far).cast("bigint")})
+    if lowest_col:
+        out = out.withColumn(lowest_col, F.min(sum_col).over(earlier))
+    if hot_rows is None:
         return out.drop(*drop)
 
-    inc = Window.partitionBy(key, _CHUNK).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, 0)
-    h = hot.withColumn("_sc_s", F.sum(vz).over(inc)).withColumn("_sc_n", F.sum(vn).over(inc))
-    totals = hot.groupBy(key, _CHUNK).agg(F.sum(vz).alias("_sc_ts"), F.sum(vn).alias("_sc_tn"))
+    chunk = Window.partitionBy(key, _CHUNK).orderBy(_ORD)
+    so_far, earlier = (chunk.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    h = hot_rows.withColumn("_sc_s", F.sum(vz).over(so_far)).withColumn("_sc_n", F.sum(vn).over(so_far))
+    totals = [F.sum(vz).alias("_sc_ts"), F.sum(vn).alias("_sc_tn")]
+    summarised = hot_rows
+    if lowest_col:
+        h = h.withColumn("_sc_l", F.min("_sc_s").over(earlier))
+        summarised, totals = h, [*totals, F.min("_sc_s").alias("_sc_tl")]
     prev = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        key,
-        _CHUNK,
-        F.coalesce(F.sum("_sc_ts").over(prev), F.lit(0)).alias("_sc_cs"),
-        F.coalesce(F.sum("_sc_tn").over(prev), F.lit(0)).alias("_sc_cn"),
-    )
+    carry = summarised.groupBy(key, _CHUNK).agg(*totals).withColumns({
+        "_sc_cs": F.coalesce(F.sum("_sc_ts").over(prev), F.lit(0)), "_sc_cn": F.coalesce(F.sum("_sc_tn").over(prev), F.lit(0))})
+    if lowest_col:
+        carry = carry.withColumn("_sc_tl", F.col("_sc_cs") + F.col("_sc_tl")).withColumn("_sc_cl", F.min("_sc_tl").over(prev))
+    carry = carry.drop("_sc_ts", "_sc_tn", "_sc_tl")
     h = h.join(carry, [key, _CHUNK], "inner").withColumns(
         {
             sum_col: F.col("_sc_s") + F.col("_sc_cs"),
             nulls_col: (F.col("_sc_n") + F.col("_sc_cn")).cast("bigint"),
         }
-    ).drop("_sc_s", "_sc_n", "_sc_cs", "_sc_cn")
+    )
+    if lowest_col:
+        h = h.withColumn(lowest_col, F.least("_sc_cl", F.col("_sc_cs") + F.col("_sc_l")))
+    h = h.drop("_sc_s", "_sc_n", "_sc_l", "_sc_cs", "_sc_cn", "_sc_cl")
     return out.drop(*drop).unionByName(h.drop(*drop))
 
 

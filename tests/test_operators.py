@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ledgerloom.operators.ledger import guarded_ledger, unguarded_balances
 from ledgerloom.operators.numbering import dense_number
-from ledgerloom.operators.scan import neighbours, running_last, running_sum
+from ledgerloom.operators.scan import hot_keys, neighbours, running_last, running_sum
 
 
 def _skewed_rows(n, seed):
@@ -39,18 +39,19 @@ def test_running_scans_match_brute_force(spark, chunks):
     # keys are split into many small chunks.
     rows = [r for r in _skewed_rows(300, 2) if r[1] is not None]
     df = spark.createDataFrame(rows, "seq long, k long, v long")
-    s = {r.seq: (r.s, r.n) for r in running_sum(df, "k", "seq", "v", "s", "n", chunks=chunks).collect()}
+    s = {r.seq: (r.s, r.n, r.low) for r in running_sum(df, "k", "seq", "v", "s", "n", chunks=chunks, lowest_col="low").collect()}
     last = {r.seq: r.last for r in running_last(df, "k", "seq", "v", "last", chunks=chunks).collect()}
     nxt = {r.seq: r.nxt for r in running_last(df, "k", "seq", "v", "nxt", descending=True, chunks=chunks).collect()}
     both = {r.seq: (r.p, r.q) for r in neighbours(df, "k", "seq", "v", "p", "q", chunks=chunks).collect()}
     assert both == {s_: (last[s_], nxt[s_]) for s_ in last}
     for k in {r[1] for r in rows}:
         mine = sorted((r for r in rows if r[1] == k), key=lambda r: r[0])
-        total, nulls, prev = 0, 0, None
+        total, nulls, prev, low = 0, 0, None, None
         for i, (seq, _, v) in enumerate(mine):
             total += v or 0
             nulls += v is None
-            assert s[seq] == (total, nulls)
+            assert s[seq] == (total, nulls, low)
+            low = total if low is None else min(low, total)
             assert last[seq] == prev
             if v is not None:
                 prev = v
@@ -120,6 +121,18 @@ def test_guarded_ledger_equals_sequential_model(spark, moves, start):
     assert _run_ledger(spark, opening, rows) == sequential_ledger(opening, rows)
 
 
+def test_one_product_with_most_moves_is_shared_by_many_tasks(spark):
+    # Stock keeps running out, large order numbers look alike as doubles, one opening is negative.
+    rnd = random.Random(9)
+    opening = {1: 40, 2: 3, 3: -6}
+    moves = [(2**60 + i, rnd.choice([1] * 17 + [2, 3, 4]), rnd.choice(["IN", "OUT", "OUT"]), rnd.randint(0, 9)) for i in range(3000)]
+    expected = sequential_ledger(opening, moves)
+    assert sum(status == "refused" for status, *_ in expected.values()) > 500
+    assert _run_ledger(spark, opening, moves) == expected
+    spread = hot_keys(spark.createDataFrame(moves, "seq long, product_id long, t string, q long"), "product_id", "seq")
+    assert spread.keys == [1] and len(spread.cuts) > 3
+
+
 def test_unguarded_balance_goes_negative(spark):
     m = spark.createDataFrame(
         [(1, 1, "OUT", 8), (2, 1, "OUT", 5), (3, 1, "IN", None), (4, 1, "IN", 1), (5, 1, "Out", 1)],

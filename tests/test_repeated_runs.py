@@ -73,6 +73,6 @@ def test_every_report_becomes_one_file(spark, data_dir, scratch):
     written = {(r.report, r.report_key): r.line_count for r in report_export.report_export(spark, root, scratch).collect()}
     for kind, table, key in (("department", "departments", "department_id"), ("category", "stock_categories", "category_id"), ("student", "students", "student_id")):
         keys = {r[0] for r in spark.read.parquet(f"{root}/{table}.parquet").select(key).collect()}
-        files = spark.read.option("wholetext", True).text(f"{scratch}/{kind}").collect()
+        files = spark.read.text(f"{scratch}/{kind}", wholetext=True).collect()
         assert {k for r, k in written if r == kind} == keys == {r.report_key for r in files} and len(files) == len(keys)
         assert all(r.value.count("\n") == written[kind, r.report_key] for r in files)
