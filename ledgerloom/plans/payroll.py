@@ -19,7 +19,8 @@ from ledgerloom.functions.text import day_month_year, fit, lakh_grouped, pad_lef
 from ledgerloom.operators.numbering import dense_number
 from ledgerloom.operators.scan import neighbours
 from ledgerloom.plans.reports import assemble, header_lines, write_report_files
-from ledgerloom.sources.tables import append_numbered, read_table, store, write_table
+from ledgerloom.sources.runs import Run, start_run
+from ledgerloom.sources.tables import append_numbered, read_table, store
 
 RESET_NOTICE = "⚠ Payroll reset for Employee ID "
 
@@ -50,7 +51,7 @@ def replayed_calls(employees: DataFrame, calls: DataFrame) -> DataFrame:
     ).drop("_prior")
 
 
-def issued_payslips(replayed: DataFrame) -> DataFrame:
+def issued_payslips(replayed: DataFrame, first_id: int = 1) -> DataFrame:
     """Every payslip the runs issue, with the raise that later deletes it."""
     runs = replayed.where(F.col("call_type") == "RUN")
     basic = F.col("salary_in_force")
@@ -67,7 +68,7 @@ def issued_payslips(replayed: DataFrame) -> DataFrame:
         net_salary(basic, hra, F.col("bonus"), tax).alias("net_salary"),
         F.col("next_raise_seq").alias("deleted_by_seq"),
     )
-    numbered = dense_number(slips, ["seq"], "payslip_id")
+    numbered = dense_number(slips, ["seq"], "payslip_id", start=first_id)
     return numbered.select(
         "payslip_id", "seq", "employee_id", "pay_date", "basic", "hra", "bonus", "tax",
         "net_salary", "deleted_by_seq",
@@ -114,7 +115,9 @@ def reset_notices(replayed: DataFrame, issued: DataFrame) -> DataFrame:
 
 def employees_updated(employees: DataFrame, calls: DataFrame) -> DataFrame:
     """Employees with the salary of their last raise (by seq) and their raise count.
-    The last raise per employee is aggregated map-side, so a hot employee costs nothing extra."""
+    The last raise per employee is aggregated map-side, so a hot employee costs nothing extra.
+    Raises of earlier runs count too where the employees carry them as ``raises_before``."""
+    before = F.col("raises_before") if "raises_before" in employees.columns else F.lit(0)
     last = (
         calls.where((F.col("call_type") == "RAISE") & F.col("employee_id").isNotNull())
         .groupBy("employee_id")
@@ -131,7 +134,7 @@ def employees_updated(employees: DataFrame, calls: DataFrame) -> DataFrame:
         "hire_date",
         F.when(F.col("_last").isNotNull(), F.col("_last.s")).otherwise(F.col("basic_salary"))
         .cast("decimal(10,2)").alias("basic_salary"),
-        F.coalesce(F.col("raise_count"), F.lit(0)).cast("bigint").alias("raise_count"),
+        (F.coalesce(F.col("raise_count"), F.lit(0)) + before).cast("bigint").alias("raise_count"),
     )
 
 
@@ -294,19 +297,57 @@ def department_salary_report(spark: SparkSession, root: str, out_dir: str | None
     return lines
 
 
-def payroll_batch(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:
-    """Replay the calls and write payslips, salary audit, reset notices and confirmations,
-    the updated employees and the refused calls. Returns the surviving payslips."""
-    base = run_dir(spark, "payroll", out_dir)
-    employees, calls = _inputs(spark, root)
-    replayed = write_table(replayed_calls(employees, calls), f"{base}/_replayed")
-    issued = write_table(issued_payslips(replayed), f"{base}/payslips_issued")
-    survivors = write_table(surviving_payslips(issued), f"{base}/salary_details")
-    who = resolve_actor(spark, actor)
-    append_numbered(spark, f"{base}/salary_audit", "audit_id", lambda first: salary_changes(replayed, who, first))
-    write_table(reset_notices(replayed, issued), f"{base}/reset_notices")
-    write_table(call_messages(replayed, issued), f"{base}/messages")
-    write_table(employees_updated(employees, calls), f"{base}/employees")
-    outcomes = call_outcomes(employees, calls)
-    write_table(outcomes.where(F.col("status") == "refused"), f"{base}/refused_calls")
+def carried_employees(employees: DataFrame, run: Run) -> DataFrame:
+    """``employees`` with the salaries and raise counts that the run before left, if there was one."""
+    last = run.earlier("employees", only_last=True)
+    if last is None:
+        return employees
+    known = last.select("employee_id", F.struct("basic_salary", "raise_count").alias("_last"))
+    salary = F.when(F.col("_last").isNotNull(), F.col("_last.basic_salary")).otherwise(F.col("basic_salary"))
+    return employees.join(known, "employee_id", "left").withColumns(
+        {"basic_salary": salary, "raises_before": F.coalesce("_last.raise_count", F.lit(0))}).drop("_last")
+
+
+def payslips_before(run: Run) -> DataFrame | None:
+    """The payslips of all earlier runs that no raise has deleted since."""
+    slips = run.earlier("salary_details")
+    return None if slips is None else slips.join(run.earlier("deleted_payslips"), "payslip_id", "left_anti").drop("run_no")
+
+
+def stored_payslips(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """The payslips that stand after all finished runs in ``out_dir``, or None before the first."""
+    return payslips_before(start_run(spark, out_dir))
+
+
+def replay_calls(
+    spark: SparkSession, employees: DataFrame, calls: DataFrame, actor="default", out_dir: str | None = None, run_no: int | None = None
+) -> DataFrame:
+    """Replay a batch of calls and write payslips, salary audit, reset notices and confirmations,
+    the updated employees and the refused calls. A further batch into the same ``out_dir`` is its
+    next run (``sources.runs``): it starts from the salaries that the last one left, goes on with the
+    ids, and its raises also delete stored payslips (read them with ``stored_payslips``). Returns
+    this batch's surviving payslips."""
+    run = start_run(spark, run_dir(spark, "payroll", out_dir), run_no)
+    employees = carried_employees(employees, run)
+    replayed = run.put(replayed_calls(employees, calls), "replayed")
+    issued = run.put(issued_payslips(replayed, run.first_id), "payslips_issued")
+    survivors = run.put(surviving_payslips(issued), "salary_details")
+
+    before = payslips_before(run)
+    if before is None:
+        before = survivors.limit(0)
+    raised = replayed.where(F.col("call_type") == "RAISE").groupBy("employee_id").agg(F.min("seq").alias("deleted_by_seq"))
+    deleted = run.put(before.select("payslip_id", "employee_id").join(raised, "employee_id").select("payslip_id", "deleted_by_seq"), "deleted_payslips")
+
+    audit = run.put(salary_changes(replayed, resolve_actor(spark, actor), run.first_audit_id), "salary_audit")
+    run.put(reset_notices(replayed, issued.select("deleted_by_seq").unionByName(deleted.select("deleted_by_seq"))), "reset_notices")
+    run.put(call_messages(replayed, issued), "messages")
+    run.put(employees_updated(employees, calls), "employees")
+    run.put(call_outcomes(employees, calls).where(F.col("status") == "refused"), "refused_calls")
+    run.finish(calls.count(), issued, "payslip_id", audit, removed=deleted.count() + issued.count() - survivors.count())
     return survivors
+
+
+def payroll_batch(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:
+    """Replay all calls and write every output. Returns the surviving payslips."""
+    return replay_calls(spark, *_inputs(spark, root), actor=actor, out_dir=out_dir)

@@ -4,8 +4,11 @@ import datetime as dt
 import json
 from decimal import Decimal
 
-from ledgerloom.plans import exams, inventory, report_export, sales
-from tests.helpers import write_tables
+import pytest
+
+from ledgerloom.plans import exams, inventory, payroll, record_keeping, report_export, sales
+from ledgerloom.sources import runs
+from tests.helpers import bag, write_tables
 
 DAY = dt.datetime(2024, 5, 6, 7, 8)
 
@@ -20,8 +23,8 @@ def test_second_stock_batch_goes_on_from_the_first(spark, scratch):
     assert [(r.movement_id, r.seq) for r in second.collect()] == [(3, 4)]
     audit = spark.read.parquet(f"{scratch}/stock_audit").orderBy("audit_id").collect()
     assert [(r.audit_id, r.old_quantity, r.new_quantity) for r in audit] == [(1, 10, 3), (2, None, None), (3, 3, 0)]
-    stock = {r.product_id: r.closing_quantity for r in spark.read.parquet(f"{scratch}/products").collect()}
-    assert stock == {1: 0, 2: None}
+    stock = {r.product_id: (r.opening_quantity, r.closing_quantity, r.accepted_moves) for r in spark.read.parquet(f"{scratch}/products").where("run_no = 2").collect()}
+    assert stock == {1: (10, 0, 2), 2: (None, None, 1)}
 
 
 def test_second_exam_batch_adds_to_the_first(spark, scratch):
@@ -35,6 +38,55 @@ def test_second_exam_batch_adds_to_the_first(spark, scratch):
     assert sorted(r.result_id for r in spark.read.parquet(f"{scratch}/exam_results").collect()) == [1, 2]
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_runs_change_nothing(spark, data_dir, scratch, folder):
+    root = f"{data_dir}/{folder}"
+    table = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
+    rows = lambda df, *leave_out: bag(df.drop("run_no", *leave_out).collect())
+    for name, log, job in (
+        ("pay", "payroll_calls", lambda part, to: payroll.replay_calls(spark, table("employees"), part, out_dir=to)),
+        ("stock", "stock_moves", lambda part, to: inventory.apply_movements(spark, table("stock_products"), part, out_dir=to)),
+        ("exams", "exam_calls", lambda part, to: exams.record_exam_batch(spark, table("subjects"), table("students"), part, out_dir=to)),
+    ):
+        whole, cut = f"{scratch}/{name}-whole", f"{scratch}/{name}-cut"
+        job(table(log), whole)
+        parts = list(record_keeping.consecutive_parts(table(log), 3))
+        job(parts[0], cut)
+        # The second run is lost before its last step, with half of the calls; then it is repeated.
+        with pytest.MonkeyPatch.context() as broken:
+            broken.setattr(runs.Run, "finish", lambda *a, **k: 1 / 0)
+            with pytest.raises(ZeroDivisionError):
+                job(parts[1].where("seq % 2 = 0"), cut)
+        job(parts[1], cut)
+        job(parts[2], cut)
+        assert [r.run_no for r in runs.finished_runs(spark, cut).orderBy("run_no").collect()] == [1, 2, 3]
+        both = lambda t, *leave_out: (rows(spark.read.parquet(f"{whole}/{t}"), *leave_out), rows(spark.read.parquet(f"{cut}/{t}"), *leave_out))
+        latest = lambda t: (rows(spark.read.parquet(f"{whole}/{t}")), rows(spark.read.parquet(f"{cut}/{t}").where("run_no = 3")))
+        pairs = [both("messages")]
+        if name == "pay":
+            pairs += [both("salary_audit"), both("payslips_issued", "deleted_by_seq"), latest("employees")]
+            pairs += [(rows(payroll.stored_payslips(spark, whole)), rows(payroll.stored_payslips(spark, cut)))]
+            totals = [sum(r.deleted_payslips for r in spark.read.parquet(f"{to}/reset_notices").collect()) for to in (whole, cut)]
+            pairs.append(totals)
+        elif name == "stock":
+            pairs += [both("stock_movements"), both("stock_audit"), both("refused_moves"), latest("products")]
+        else:
+            pairs += [both("grade_audit"), both("failure_notices"), both("refused_results")]
+            pairs += [(rows(exams.stored_results(spark, whole)), rows(exams.stored_results(spark, cut)))]
+        assert all(a == b for a, b in pairs), (name, [a == b for a, b in pairs])
+
+
+def test_only_the_last_run_can_be_repeated(spark, scratch):
+    products = spark.createDataFrame([(1, 10)], "product_id long, quantity long")
+    take = lambda seq, n: spark.createDataFrame([(seq, 1, "OUT", n, DAY)], "seq long, product_id long, movement_type string, quantity long, moved_at timestamp_ntz")
+    for seq, n, run_no in ((1, 4, 1), (2, 3, 2), (2, 5, 2)):
+        inventory.apply_movements(spark, products, take(seq, n), out_dir=scratch, run_no=run_no)
+    moves = spark.read.parquet(f"{scratch}/stock_movements").orderBy("movement_id").collect()
+    assert [(r.movement_id, r.quantity_changed) for r in moves] == [(1, 4), (2, 5)]
+    with pytest.raises(ValueError):
+        inventory.apply_movements(spark, products, take(1, 1), out_dir=scratch, run_no=1)
+
+
 def feeds(spark, root, customers, transactions, products):
     schema = "file_name string, line_no long, raw_data string"
     rows = lambda lines: [(name, n, raw if isinstance(raw, str) else json.dumps(raw)) for n, (name, raw) in enumerate(lines, 1)]
