@@ -125,27 +125,29 @@ def running_last(
     inclusive: bool = False,
     descending: bool = False,
     chunks: int | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Per ``key``: the last non-NULL ``value`` among earlier rows in ``order`` (and this row
     when ``inclusive``). With ``descending`` the scan runs from the highest order value down,
-    so it finds the next later value instead. Wrap a value in a struct to carry NULL payloads.
+    so it finds the next later value instead; ``hot`` must then come from the negated order. Wrap a
+    value in a struct to carry NULL payloads.
     """
     order_c = F.col(order) if isinstance(order, str) else order
     if descending:
         order_c = -order_c
     v = F.col(value) if isinstance(value, str) else value
-    cold, hot = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks)
+    cold, hot_rows = _split_hot(df.withColumn("_sc_v", v), key, order_c, chunks, hot)
     end = 0 if inclusive else -1
     drop = ["_sc_v", _ORD, _CHUNK]
 
     whole = Window.partitionBy(key).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, end)
     out = cold.withColumn(out_col, F.last("_sc_v", ignorenulls=True).over(whole))
-    if hot is None:
+    if hot_rows is None:
         return out.drop(*drop)
 
     w = Window.partitionBy(key, _CHUNK).orderBy(_ORD).rowsBetween(Window.unboundedPreceding, end)
-    h = hot.withColumn("_sc_local", F.last("_sc_v", ignorenulls=True).over(w))
-    totals = hot.groupBy(key, _CHUNK).agg(
+    h = hot_rows.withColumn("_sc_local", F.last("_sc_v", ignorenulls=True).over(w))
+    totals = hot_rows.groupBy(key, _CHUNK).agg(
         F.max_by("_sc_v", F.when(F.col("_sc_v").isNotNull(), F.col(_ORD))).alias("_sc_t")
     )
     prev = Window.partitionBy(key).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)

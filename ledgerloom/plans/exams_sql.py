@@ -92,3 +92,11 @@ SELECT g.subject_id, sj.subject_name, g.grade, g.result_count,
   g.min_marks, g.max_marks
 FROM g LEFT JOIN subjects sj ON g.subject_id = sj.subject_id
 """
+
+MERIT_LIST_SQL = f"""
+WITH best AS (SELECT student_id, subject_id, max(marks_obtained) AS best FROM ({EXAM_RESULTS_SQL})
+  WHERE student_id IS NOT NULL AND marks_obtained IS NOT NULL GROUP BY ALL)
+SELECT student_id, count(*) AS subject_count, CAST(sum(best) AS DECIMAL(20,2)) AS total_marks,
+  rank() OVER (ORDER BY sum(best) DESC) AS merit_rank
+FROM best GROUP BY student_id
+"""

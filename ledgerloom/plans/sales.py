@@ -36,8 +36,8 @@ from ledgerloom.sources.tables import store, write_table
 TOTAL = "decimal(38,2)"
 
 
-def _typed_lines(lines: DataFrame, fields: dict) -> DataFrame:
-    """(file_name, line_no, *fields) for every well-formed line.
+def _typed_lines(lines: DataFrame, fields: dict, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
+    """(*keep, *fields) for every well-formed line.
 
     The line is parsed once into ``_probe``; the well-formedness test and every field read use
     that value inside one generator, which yields the typed row or nothing. (A filter would be
@@ -46,9 +46,7 @@ def _typed_lines(lines: DataFrame, fields: dict) -> DataFrame:
     parsed = with_parsed(lines)
     p = F.col("_probe")
     row = F.struct(*[fn(p).alias(name) for name, fn in fields.items()])
-    return parsed.select(
-        "file_name", "line_no", F.inline(F.when(F.col("_well_formed"), F.array(row)))
-    )
+    return parsed.select(*keep, F.inline(F.when(F.col("_well_formed"), F.array(row))))
 
 
 # ---------------------------------------------------------------- staging
@@ -107,7 +105,7 @@ def staged_customers(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     return typed.withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
 
 
-def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
+def typed_transactions(lines: DataFrame, keep: tuple[str, ...] = ("file_name", "line_no")) -> DataFrame:
     """Typed transaction lines; the line total is the line's own quantity times its price."""
     typed = _typed_lines(lines, {
         "transaction_id": lambda p: json_id(p, "transaction_id"),
@@ -116,21 +114,18 @@ def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
         "quantity": lambda p: json_quantity(p, "quantity"),
         "unit_price": lambda p: json_price(p, "unit_price"),
         "transaction_date": lambda p: json_date(p, "transaction_date"),
-    })
+    }, keep)
     return typed.select(
-        "file_name",
-        "line_no",
-        "transaction_id",
-        "customer_id",
-        "product_id",
-        "quantity",
-        "unit_price",
-        line_total(F.col("quantity"), F.col("unit_price")).alias("transaction_total"),
-        "transaction_date",
-        F.lit(as_of).cast("timestamp_ntz").alias("loaded_at"),
+        *keep, "transaction_id", "customer_id", "product_id", "quantity", "unit_price",
+        line_total(F.col("quantity"), F.col("unit_price")).alias("transaction_total"), "transaction_date",
     )
 
 
+def staged_transactions(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
+    """Typed transaction lines, stamped with the load time."""
+    return typed_transactions(lines).withColumn("loaded_at", F.lit(as_of).cast("timestamp_ntz"))
+
+
 def staged_products(lines: DataFrame, as_of: _dt.datetime) -> DataFrame:
     """Typed products, one row per well-formed line; a product listed twice gives two rows."""
     typed = _typed_lines(lines, {

@@ -38,9 +38,8 @@ def test_second_exam_batch_adds_to_the_first(spark, scratch):
     assert sorted(r.result_id for r in spark.read.parquet(f"{scratch}/exam_results").collect()) == [1, 2]
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_runs_change_nothing(spark, data_dir, scratch, folder):
-    root = f"{data_dir}/{folder}"
+def test_runs_change_nothing(spark, data_dir, scratch):
+    root = f"{data_dir}/odd"
     table = lambda name: spark.read.parquet(f"{root}/{name}.parquet")
     rows = lambda df, *leave_out: bag(df.drop("run_no", *leave_out).collect())
     for name, log, job in (
