@@ -18,11 +18,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.context import shared_dir
+from ledgerloom.context import run_dir
+from ledgerloom.llm.bit_tables import bit_table, seems_in
 from ledgerloom.llm.columns import present
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.word_hashes import MIX, mixed, word_hashes
-from ledgerloom.sources.tables import read_table
+from ledgerloom.sources.tables import read_table, store
 
 SHINGLE = 5
 #: Linked texts have 100 * shared >= PERCENT * all of their shingles.
@@ -30,10 +31,8 @@ PERCENT = 80
 #: A shingle in more prefixes than this is frequent. The threshold rises with the corpus, so that
 #: there are never more than MAX_FREQUENT of them.
 FREQUENT, MAX_FREQUENT = 12, 1 << 20
-#: Bits of the table that marks frequent shingles. A shingle marked by chance only costs time.
-CLASS_BITS = 25
-#: Bits of the table that picks out the texts to compare.
-TEXT_BITS = 26
+#: Documents that are compared with one copy of their leading document in one group.
+GROUP = 500
 IN_WORD = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -64,8 +63,7 @@ def whole_signature(shingles: np.ndarray) -> np.ndarray:
 def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     """The signatures of a set under a table of frequent classes; linked sets have one in common."""
     prefix = len(shingles) - least_shared(len(shingles)) + 1
-    often = np.unpackbits(frequent[(shingles >> np.uint64(67 - CLASS_BITS)).astype(np.int64)]).reshape(-1, 8)[
-        np.arange(len(shingles)), ((shingles >> np.uint64(64 - CLASS_BITS)) & np.uint64(7)).astype(np.int64)].astype(bool)
+    often = seems_in(frequent, shingles)
     rare = shingles[~often][:prefix]
     if len(rare) == prefix:
         return rare
@@ -76,34 +74,39 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate((rare, mixed(common[:-1] * MIX + common[1:])))
 
 
-def frequent_classes(docs: DataFrame) -> np.ndarray:
-    """A bit table of the shingles that stand in many prefixes, counted over all documents."""
+def prefix_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Two tables of the shingles in all prefixes: the frequent ones, and those that occur again at all."""
 
     def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             found = [s[: len(s) - least_shared(len(s)) + 1] for s in shingle_sets(batch["text"].tolist()) if len(s)]
             yield pd.DataFrame({"shingle": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
 
-    counts = docs.select("text").mapInPandas(prefixes, "shingle bigint").groupBy("shingle").count().where(F.col("count") > FREQUENT).checkpoint()
-    total = counts.agg(F.sum("count")).first()[0] or 0
-    often = counts.where(F.col("count") > total / MAX_FREQUENT).select("shingle").toPandas()["shingle"].to_numpy(np.int64).view(np.uint64)
-    table = np.zeros(1 << CLASS_BITS, bool)
-    table[(often >> np.uint64(64 - CLASS_BITS)).astype(np.int64)] = True
-    return np.packbits(table)
+    counts = docs.select("text").mapInPandas(prefixes, "shingle bigint").groupBy("shingle").count().where("count > 1").checkpoint()
+    total = counts.where(F.col("count") > FREQUENT).agg(F.sum("count")).first()[0] or 0
+    often = counts.where((F.col("count") > FREQUENT) & (F.col("count") > total / MAX_FREQUENT))
+    return bit_table(often, "shingle"), bit_table(counts, "shingle")
 
 
-def signature_members(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """sig, whole, doc, n and ``rank`` of documents that share a signature, and one row per document with ``whole``.
+def signature_rows(docs: DataFrame, frequent: np.ndarray, again: np.ndarray) -> DataFrame:
+    """sig, whole, doc and n: the signatures of each document that another one may share.
 
-    ``whole`` marks the signature of the entire set, which only equal sets share.
+    ``whole`` marks the signature of the entire set, which only equal sets share. Two linked texts
+    have a shingle in common in their prefixes. If no shingle of one's prefix is frequent, that one is
+    a signature of both, so its signatures that stand in no other prefix need not be written out.
     """
-    table = docs.sparkSession.sparkContext.broadcast(frequent)
+    tables = docs.sparkSession.sparkContext.broadcast((frequent, again))
+
+    def chosen(shingles: np.ndarray) -> np.ndarray:
+        often, repeated = tables.value
+        prefix = shingles[: len(shingles) - least_shared(len(shingles)) + 1]
+        return signatures(shingles, often) if seems_in(often, prefix).any() else prefix[seems_in(repeated, prefix)]
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sigs, sizes = [], []
             for s in shingle_sets(batch["text"].tolist()):
-                sigs.append(np.concatenate((whole_signature(s), signatures(s, table.value))) if len(s) else np.zeros(0, np.uint64))
+                sigs.append(np.concatenate((whole_signature(s), chosen(s))) if len(s) else np.zeros(0, np.uint64))
                 sizes.append(len(s))
             counts = [len(s) for s in sigs]
             whole = np.zeros(sum(counts), bool)
@@ -112,99 +115,99 @@ def signature_members(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 "sig": np.concatenate([np.zeros(0, np.uint64), *sigs]).view(np.int64), "whole": whole,
                 "doc": np.repeat(batch["doc"].to_numpy(np.int64), counts), "n": np.repeat(sizes, counts)})
 
-    rows = docs.mapInPandas(sign, "sig bigint, whole boolean, doc bigint, n int")
-    by_sig = Window.partitionBy("sig", "whole")
-    counted = rows.withColumns({"members": F.count("*").over(by_sig), "rank": F.row_number().over(by_sig.orderBy("doc"))})
-    return counted.where("members > 1 OR whole").drop("members").checkpoint()
+    return docs.mapInPandas(sign, "sig bigint, whole boolean, doc bigint, n int")
 
 
 def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     """The texts of the wanted documents, one row each.
 
-    A bit table of fixed size, put together from its blocks, first passes the wanted documents and
-    few others, so that most texts are never shuffled.
+    A bit table first passes the wanted documents and few others, so that most texts are never
+    shuffled.
     """
-    place = F.pmod(F.xxhash64("doc"), F.lit(1 << TEXT_BITS))
-
-    def pack(block: pd.DataFrame) -> pd.DataFrame:
-        bits = np.zeros(1 << 16, bool)
-        bits[block["at"]] = True
-        return pd.DataFrame({"block": block["block"].iloc[:1], "bits": [np.packbits(bits).tobytes()]})
-
-    blocks = wanted.select(F.floor(place / (1 << 16)).cast("int").alias("block"), (place % (1 << 16)).cast("int").alias("at")).groupBy("block")
-    table = np.zeros((1 << TEXT_BITS - 16, 1 << 13), np.uint8)
-    for block, bits in blocks.applyInPandas(pack, "block int, bits binary").toPandas().itertuples(index=False):
-        table[block] = np.frombuffer(bits, np.uint8)
-    sent = texts.sparkSession.sparkContext.broadcast(table.reshape(-1))
+    place = F.xxhash64("doc")
+    sent = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select(place.alias("at")), "at"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            at = batch["at"].to_numpy(np.int64)
-            yield batch.loc[(sent.value[at >> 3] >> (7 - (at & 7)) & 1).astype(bool), ["doc", "text"]]
+            yield batch.loc[seems_in(sent.value, batch["at"].to_numpy(np.int64)), ["doc", "text"]]
 
     likely = texts.withColumn("at", place).mapInPandas(keep, "doc bigint, text string")
-    return likely.join(wanted, "doc", "left_semi").dropDuplicates(["doc"]).checkpoint()
+    return likely.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) whose texts reach the similarity."""
+def linked_pairs(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+    """The pairs (a, b) whose texts reach the similarity.
+
+    All documents that are paired with the same ``a`` go to the same groups of limited size, each with
+    a copy of ``a``, so every text travels once for each document that it is compared with.
+    """
+    parts = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    others = pairs.join(parts, "a").select(F.col("b").alias("doc"), "a", F.pmod(F.xxhash64("b"), "parts").cast("int").alias("part"), F.lit(False).alias("leads"))
+    leads = parts.select(F.col("a").alias("doc"), "a", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("leads"))
+    wanted = store(others.unionByName(leads), folder, "compared")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        lead = np.zeros(0, np.uint64)
         for batch in batches:
             good = []
-            for x, y in zip(shingle_sets(batch["text_a"].tolist()), shingle_sets(batch["text_b"].tolist())):
-                shared = len(x) + len(y) - len(np.union1d(x, y))
-                good.append(100 * shared >= PERCENT * (len(x) + len(y) - shared))
-            yield batch.loc[good, ["a", "b"]]
+            for leads, own in zip(batch["leads"].tolist(), shingle_sets(batch["text"].tolist())):
+                if leads:
+                    lead = own
+                shared = np.count_nonzero(lead[np.minimum(np.searchsorted(lead, own), len(lead) - 1)] == own) if len(lead) else 0
+                good.append(not leads and 100 * shared >= PERCENT * (len(lead) + len(own) - shared))
+            yield batch.loc[good, ["a", "doc"]].rename(columns={"doc": "b"})
 
-    one, other = (texts.select(F.col("doc").alias(k), F.col("text").alias("text_" + k)) for k in ("a", "b"))
-    return pairs.join(one, "a").join(other, "b").mapInPandas(compare, "a bigint, b bigint")
+    width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    grouped = texts.join(wanted, "doc").repartition(width, "a", "part").sortWithinPartitions("a", "part", F.desc("leads"))
+    return store(grouped.select("a", "doc", "leads", "text").mapInPandas(compare, "a bigint, b bigint"), folder, "links")
 
 
-def regroup(links: DataFrame, buckets: DataFrame, low: int) -> tuple[DataFrame, DataFrame]:
+def regroup(links: DataFrame, buckets: DataFrame, low: int, folder: str) -> tuple[DataFrame, DataFrame]:
     """The components of all links so far, and the signatures whose members from ``low`` on still lie in several."""
     groups = connected_components(links)
-    labelled = buckets.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
+    labelled = buckets.drop("group").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
     spread = labelled.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
     left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
-    return groups, labelled.join(left, "sig", "left_semi").checkpoint()
+    return groups, store(labelled.join(left, "sig", "left_semi"), folder, "open-signatures")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
     """doc_id, ``n_shingles`` and ``component_id`` of every row.
 
     The component is the smallest doc_id that links lead to. Null, empty and blank texts have no
-    shingles and are linked with nothing. Rows with the same doc_id are one document; other
-    columns are not read.
+    shingles and are linked with nothing. Rows with the same doc_id are one document, with the links
+    of all their texts and the size of the largest; other columns are not read.
     """
-    shared_dir(docs.sparkSession)
+    folder = run_dir(docs.sparkSession, "similar-texts")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), present(F.col("text")).alias("text"))
-    members = signature_members(texts, frequent_classes(texts))
-    wholes = members.where("whole").groupBy("sig").agg(F.min("doc").alias("first"))
-    copies = members.where("whole").join(wholes, "sig").select("doc", "n", "first")
+    rows = store(signature_rows(texts, *prefix_classes(texts)), folder, "signatures")
+    wholes = rows.where("whole").groupBy("sig").agg(F.min("doc").alias("first"))
+    copies = store(rows.where("whole").join(wholes, "sig").select("doc", "n", "first"), folder, "copies")
     # Of equal sets only the first document is compared with others.
-    buckets = members.where("NOT whole").drop("whole").join(copies.where("doc = first").select("doc"), "doc", "left_semi")
+    only_copies = copies.groupBy("doc").agg(F.bool_or(F.col("doc") == F.col("first")).alias("leads")).where("NOT leads").select("doc")
     by_sig = Window.partitionBy("sig")
-    buckets = buckets.withColumns({"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1").checkpoint()
-    compared = texts_of(buckets.select("doc").distinct(), texts)
+    buckets = rows.where("NOT whole").drop("whole").join(only_copies, "doc", "left_anti").withColumns(
+        {"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1")
+    buckets = store(buckets.drop("members"), folder, "shared-signatures")
+    compared = store(texts_of(buckets.select("doc").distinct(), texts), folder, "texts")
 
     # At first each document is only compared with the leading document that it shares most signatures with.
     first = buckets.join(buckets.where("rank = 1").select("sig", F.col("doc").alias("a"), F.col("n").alias("lead_n")), "sig").where(
         (F.col("doc") != F.col("a")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n")))
     best = first.groupBy("doc", "a").count().groupBy(F.col("doc").alias("b")).agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    links = linked_pairs(best, compared).checkpoint()
+    links = linked_pairs(best, compared, f"{folder}/round-1")
     low, high = 1, 2
-    groups, open_buckets = regroup(links, buckets, low)
-    while not open_buckets.isEmpty():
-        lead = open_buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
+    groups, buckets = regroup(links, buckets, low, f"{folder}/round-1")
+    while not buckets.isEmpty():
+        lead = buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
         near = (F.col("rank") > F.col("lead_rank")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n"))
-        pairs = open_buckets.join(lead, "sig").where(near & (F.col("group") != F.col("lead_group"))).select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).distinct()
-        links = links.unionByName(linked_pairs(pairs, compared)).checkpoint()
+        pairs = buckets.join(lead, "sig").where(near & (F.col("group") != F.col("lead_group"))).select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).distinct()
+        links = links.unionByName(linked_pairs(pairs, compared, f"{folder}/round-{high}"))
         low, high = high, high + 4 * (high - low)
-        groups, open_buckets = regroup(links, buckets, low)
+        groups, buckets = regroup(links, buckets, low, f"{folder}/round-{low}")
 
-    joined = copies.distinct().join(groups.withColumnRenamed("node", "first"), "first", "left")
-    sizes = joined.select("doc", F.col("n").cast("bigint").alias("n"), F.coalesce("component", "first").alias("group"))
+    joined = copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
+    sizes = joined.groupBy("doc").agg(F.max("n").cast("bigint").alias("n"), F.min(F.coalesce("component", "first")).alias("group"))
     return docs.select("doc_id", F.col("doc_id").cast("bigint").alias("doc")).join(sizes, "doc", "left").select(
         "doc_id", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_shingles"), F.coalesce("group", "doc").alias("component_id"))
 

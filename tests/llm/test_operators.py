@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerloom.llm import benchmark_leaks, bpe, chat, components, line_quality, line_spread, page_text, private_data, secrets, similar_texts, toxicity
+from ledgerloom.llm import benchmark_leaks, bit_tables, bpe, chat, components, line_quality, line_spread, page_text, private_data, secrets, similar_texts, toxicity
 from ledgerloom.llm.page_examples import MARK, made_up_page
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, row string, doc string, h1 int"
@@ -126,7 +126,7 @@ def test_linked_sets_always_share_a_signature():
     for k in range(600):
         a = np.unique(pick.integers(0, 1 << 63, pick.integers(4, 90)).astype(np.uint64) * np.uint64(2))
         keep = a[pick.permutation(len(a))[: similar_texts.least_shared(len(a))]]
-        table = np.full(1 << similar_texts.CLASS_BITS - 3, 255 * (k % 2), np.uint8)
+        table = np.full(1 << bit_tables.BITS - 3, 255 * (k % 2), np.uint8)
         assert np.intersect1d(similar_texts.signatures(a, table), similar_texts.signatures(np.sort(keep), table)).size
 
 
