@@ -11,7 +11,8 @@ def plain_number(c: Column) -> Column:
     a 0 before the point, '-' when negative; NULL stays NULL."""
     s = c.cast("string")
     trimmed = F.regexp_replace(F.regexp_replace(s, r"0+$", ""), r"\.$", "")
-    return F.when(s.contains("."), trimmed).otherwise(s)
+    # Outside ANSI mode Spark writes a zero with many decimals as 0E-8.
+    return F.when(c == 0, "0").when(s.contains("."), trimmed).otherwise(s)
 
 
 def text_or_empty(c: Column) -> Column:

@@ -114,3 +114,11 @@ STOCK_STATUS_SQL = """
 SELECT product_id, quantity, CASE WHEN quantity <= 20 THEN 'Low Stock' ELSE 'In Stock' END AS stock_status
 FROM stock_products
 """
+
+STOCK_COVER_SQL = f"""
+WITH i AS (SELECT o.product_id, sum(balance_before - balance_after) AS issued FROM ({MOVE_OUTCOMES_SQL}) o JOIN stock_moves m USING (seq)
+  WHERE status = 'accepted' AND balance_after < balance_before
+    AND moved_at >= TIMESTAMP '2025-01-01' - INTERVAL 90 DAY AND moved_at < TIMESTAMP '2025-01-01' GROUP BY ALL)
+SELECT product_id, closing_quantity, CAST(coalesce(issued, 0) AS BIGINT) AS issued, CAST(closing_quantity AS DOUBLE) * 90 / issued AS days_of_cover
+FROM ({CLOSING_STOCK_SQL}) LEFT JOIN i USING (product_id)
+"""

@@ -439,7 +439,7 @@ def untyped_feed_values(spark: SparkSession, root: str) -> DataFrame:
 
 def feed_preview(spark: SparkSession, root: str) -> DataFrame:
     """Five lines of each raw feed."""
-    return preview({f: feed_lines(spark, root, f) for f in FEEDS})
+    return preview({f: feed_lines(spark, root, f, as_stored=True) for f in FEEDS})
 
 
 AUDIT_SCHEMA = StructType(

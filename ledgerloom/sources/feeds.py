@@ -31,10 +31,12 @@ def delivery_day(file_name: Column) -> Column:
     return F.get(F.filter(days, lambda d: d.isNotNull()), F.lit(0))
 
 
-def feed_lines(spark: SparkSession, root: str, feed: str, before: _dt.date | None = None) -> DataFrame:
-    """All lines of one feed with the declared line schema, or those delivered before a day."""
+def feed_lines(spark: SparkSession, root: str, feed: str, before: _dt.date | None = None, as_stored: bool = False) -> DataFrame:
+    """All lines of one feed with the declared line schema, or those delivered before a day.
+    They are spread over all cores, unless they are wanted ``as_stored``, as for a short look."""
     table = read_table(spark, root, FEEDS[feed])
-    df = spread(table if before is None else table.where(delivery_day(F.col("file_name")) < F.lit(before)))
+    df = table if before is None else table.where(delivery_day(F.col("file_name")) < F.lit(before))
+    df = df if as_stored else spread(df)
     return df.select(
         F.col("file_name").cast("string"),
         F.col("line_no").cast("bigint"),

@@ -6,11 +6,16 @@ Contributions are stored per batch id and partitioned by date; the daily rows of
 dates a batch touched are then recomputed from all contributions of those dates and replace
 only those date partitions. A late line therefore changes its own day and no other, and a
 replayed batch overwrites its own contribution instead of adding it twice.
+
+Only the latest batch can be replayed. From time to time all batches before it are therefore merged
+into one table, so the number of files that a refresh reads stays bounded. Merged batches and older
+merged tables are no longer read; they can be deleted by the storage's own retention rules.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,15 +23,34 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.functions.numbers import rounded_ratio
 from ledgerloom.plans.sales import TOTAL, staged_transactions
+from ledgerloom.sources.tables import stored_table, write_table
 from ledgerloom.streaming.files import file_lines_stream
 
 
-CONTRIBUTIONS = "customer_id bigint, total decimal(38,2), n_total bigint, units bigint, n_units bigint, batch bigint, sales_date date"
+CONTRIBUTIONS = "customer_id bigint, total decimal(38,2), n_total bigint, units bigint, n_units bigint, sales_date date"
+#: Batches after which the contributions before them are merged.
+MERGE_EVERY = 50
+
+
+def _stored(spark: SparkSession, state_dir: str, batch_id: int) -> DataFrame:
+    """All contributions up to a batch: the last merged table before it, and every batch since.
+    The schema is given, as a batch without matching lines stores no file."""
+    merged = stored_table(spark, f"{state_dir}/merges")
+    since = 0 if merged is None else merged.where(F.col("before_batch") <= batch_id).agg(F.max("before_batch")).first()[0] or 0
+    folders = [f"contrib/batch={k}" for k in range(since, batch_id + 1)] + ([f"merged/{since}"] if since else [])
+    return reduce(DataFrame.unionByName, [spark.read.schema(CONTRIBUTIONS).parquet(f"{state_dir}/{folder}") for folder in folders])
 
 
-def _stored(spark: SparkSession, state_dir: str) -> DataFrame:
-    """All contributions so far. The schema is given, as a batch without matching lines stores no file."""
-    return spark.read.schema(CONTRIBUTIONS).parquet(f"{state_dir}/contrib")
+def _totals(contributions: DataFrame) -> DataFrame:
+    """One contribution per day and customer."""
+    return contributions.groupBy("sales_date", "customer_id").agg(
+        F.sum("total").cast("decimal(38,2)").alias("total"), F.sum("n_total").alias("n_total"), F.sum("units").alias("units"), F.sum("n_units").alias("n_units"))
+
+
+def _merge(spark: SparkSession, state_dir: str, batch_id: int) -> None:
+    """Merge all batches before this one. The merged table counts once its line in ``merges`` stands."""
+    _by_day(_totals(_stored(spark, state_dir, batch_id - 1))).write.mode("overwrite").partitionBy("sales_date").parquet(f"{state_dir}/merged/{batch_id}")
+    write_table(spark.createDataFrame([(batch_id,)], "before_batch bigint"), f"{state_dir}/merges/at={batch_id}")
 
 
 def _contributions(batch: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -48,16 +72,12 @@ def _by_day(df: DataFrame) -> DataFrame:
     return df.repartition(n, "sales_date")
 
 
-def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame) -> None:
+def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame, batch_id: int) -> None:
     # A batch touches few calendar days; naming them lets the scan skip all other partitions.
     days = [r["sales_date"] for r in touched.select("sales_date").distinct().collect()]
     on_days = F.col("sales_date").isin([d for d in days if d is not None])
-    mine = _stored(spark, state_dir).where(on_days | F.col("sales_date").isNull() if None in days else on_days)
-    per_customer = mine.groupBy("sales_date", "customer_id").agg(
-        F.sum("total").alias("total"), F.sum("n_total").alias("n_total"),
-        F.sum("units").alias("units"), F.sum("n_units").alias("n_units"),
-    )
-    daily = per_customer.groupBy("sales_date").agg(
+    mine = _stored(spark, state_dir, batch_id).where(on_days | F.col("sales_date").isNull() if None in days else on_days)
+    daily = _totals(mine).groupBy("sales_date").agg(
         F.when(F.sum("n_total") > 0, F.sum("total")).cast(TOTAL).alias("daily_total"),
         F.count(F.lit(1)).alias("unique_customers"),
         F.when(F.sum("n_units") > 0, F.sum("units")).cast("bigint").alias("units_sold"),
@@ -80,18 +100,21 @@ def start_daily_sales_stream(
     checkpoint_dir: str,
     as_of: _dt.datetime,
     available_now: bool = True,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start maintaining ``<state_dir>/daily`` from transaction files matching ``pattern``."""
     staged = staged_transactions(file_lines_stream(spark, pattern, name_root), as_of)
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if batch_id and batch_id % merge_every == 0:
+            _merge(spark, state_dir, batch_id)
         contrib = _contributions(batch, customers, products)
         _by_day(contrib).write.mode("overwrite").partitionBy("sales_date").parquet(
             f"{state_dir}/contrib/batch={batch_id}"
         )
-        stored = _stored(spark, state_dir).where(F.col("batch") == batch_id)
-        if not stored.isEmpty():
-            _refresh_days(spark, state_dir, stored)
+        own = spark.read.schema(CONTRIBUTIONS).parquet(f"{state_dir}/contrib/batch={batch_id}")
+        if not own.isEmpty():
+            _refresh_days(spark, state_dir, own, batch_id)
 
     writer = staged.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint_dir)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

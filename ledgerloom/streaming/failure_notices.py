@@ -9,18 +9,17 @@ order across micro-batches, as a request log does.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerloom.plans.exams import decided_results, notices
+from ledgerloom.sources.tables import stored_table
 
 
 def _accepted_before(spark: SparkSession, state_dir: str, batch_id: int) -> int:
-    try:
-        counts = spark.read.parquet(f"{state_dir}/accepted")
-    except AnalysisException:
+    counts = stored_table(spark, f"{state_dir}/accepted")
+    if counts is None:
         return 0
     total = counts.where(F.col("batch") < batch_id).agg(F.sum("n")).first()[0]
     return int(total or 0)

@@ -94,6 +94,26 @@ def test_daily_sales_survive_a_batch_without_known_customers(spark, scratch):
     assert [(r.sales_date, r.daily_total, r.units_sold) for r in rows] == [(dt.date(2024, 2, 1), 14, 7)]
 
 
+def test_merged_batches_keep_the_days_right(spark, scratch):
+    from ledgerloom.streaming import daily_sales
+
+    os.makedirs(f"{scratch}/in")
+    customers, products = (spark.createDataFrame([(1,), (2,)], f"{k} long") for k in ("customer_id", "product_id"))
+    line = '{{"transaction_id": 1, "customer_id": {}, "product_id": 1, "quantity": {}, "unit_price": 1, "transaction_date": "2024-02-0{}"}}\n'
+    for k in range(6):
+        # Made-up waves for two days and two customers.
+        with open(f"{scratch}/in/{k}.json", "w", encoding="utf-8") as f:
+            f.write(line.format(1 + k % 2, 10**k, 1 + k % 3 // 2))
+        daily_sales.start_daily_sales_stream(
+            spark, f"{scratch}/in/*.json", scratch, customers, products, f"{scratch}/state", f"{scratch}/ck", T0, merge_every=2).awaitTermination()
+    days = lambda: [(r.sales_date.day, r.units_sold, r.unique_customers) for r in daily_sales.daily_sales_table(spark, f"{scratch}/state").collect()]
+    assert days() == [(2, 100100, 2), (1, 11011, 2)]
+    # Repeating the merge before the last batch, as a replay does, changes nothing.
+    before = sorted(map(tuple, daily_sales._stored(spark, f"{scratch}/state", 5).groupBy("sales_date").sum("units").collect()))
+    daily_sales._merge(spark, f"{scratch}/state", 4)
+    assert sorted(map(tuple, daily_sales._stored(spark, f"{scratch}/state", 5).groupBy("sales_date").sum("units").collect())) == before
+
+
 def test_landed_lines_stay_exact(spark, scratch):
     from ledgerloom.streaming.files import file_lines
 
