@@ -36,6 +36,9 @@ class ToxicityLimits:
     max_features: int = 50_000
     prior: float = 20.0
     min_z: float = 3.5
+    #: Least log-odds of a feature. In a large sample even common words differ significantly, by
+    #: next to nothing; added up over a long text, they would hide a short insult in another.
+    min_score: float = 1.0
     drift: float = 0.08
     tail_share: float = 0.1
     significance: float = 0.01
@@ -118,15 +121,19 @@ def _count_features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, usable: Column, limits: ToxicityLimits = LIMITS) -> DataFrame:
-    """text, toxic and part (0: for counts, 1: for the tail) of at most ``max_rows_per_label`` rows of each label.
+    """text, toxic, part (0: for the tail, else for counts) and weight of at most ``max_rows_per_label`` rows of each label.
 
-    Rows are chosen by a hash of doc_id, so the choice does not depend on their order.
+    Rows are chosen by a hash of doc_id, so the choice does not depend on their order. ``weight`` is
+    the number of labelled rows that each one stands for.
     """
     known = labels.where(F.col("toxic").isin(0, 1) & usable).select("doc_id", F.col("toxic").cast("int").alias("toxic")).distinct()
     order = F.xxhash64("doc_id")
     chosen = [known.where(F.col("toxic") == k).orderBy(order, "doc_id").limit(limits.max_rows_per_label) for k in (0, 1)]
+    count = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
+    weight = {k: max(count.get(k, 0) / limits.max_rows_per_label, 1.0) for k in (0, 1)}
     return docs.join(chosen[0].unionByName(chosen[1]), "doc_id").select(
-        present(F.col("text")).alias("text"), "toxic", F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)).alias("part"))
+        present(F.col("text")).alias("text"), "toxic", F.when(F.col("toxic") == 1, weight[1]).otherwise(weight[0]).alias("weight"),
+        F.pmod(F.xxhash64(F.lit("part"), "doc_id"), F.lit(3)).alias("part"))
 
 
 def fit_toxicity(train: DataFrame, limits: ToxicityLimits = LIMITS) -> ToxicityModel:
@@ -148,9 +155,10 @@ def fit_toxicity(train: DataFrame, limits: ToxicityLimits = LIMITS) -> ToxicityM
     scored = counted.withColumn("seen", F.least(seen, F.lit(0.999))).select(
         "feature", (odds(F.col("a"), sizes[1], F.col("seen")) - odds(F.col("b"), sizes[0], F.col("seen"))).alias("score"),
         F.sqrt(1 / (F.col("a") + limits.prior * F.col("seen")) + 1 / (F.col("b") + limits.prior * F.col("seen"))).alias("spread"))
-    kept = scored.where(F.abs("score") >= limits.min_z * F.col("spread")).orderBy(F.desc(F.abs(F.col("score") / F.col("spread"))), "feature").limit(limits.max_features)
+    kept = scored.where(F.abs("score") >= F.greatest(F.lit(limits.min_score), limits.min_z * F.col("spread"))).orderBy(F.desc(F.abs(F.col("score") / F.col("spread"))), "feature").limit(limits.max_features)
     model.scores = {r["feature"]: r["score"] for r in kept.select("feature", "score").collect()}
     # The tail and the strictness come from texts that the scores have not seen.
+    weights = {r["toxic"]: r["weight"] for r in train.select("toxic", "weight").distinct().collect()}
     unseen = train.where("part = 0").select(F.col("toxic").alias("doc_id"), "text")
     best = score_texts(unseen, model).select(F.col("doc_id").alias("toxic"), "best", "n_words").toPandas()
     harmless = best[best["toxic"] == 0]
@@ -160,17 +168,17 @@ def fit_toxicity(train: DataFrame, limits: ToxicityLimits = LIMITS) -> ToxicityM
         model.decay = 1 / max(float(above.mean()) if len(above) else 0.0, 0.25)
         model.rate = max(len(above), 1) / float(harmless["n_words"].sum())
         chances = np.array([model.chance(s, n) for s, n in zip(best["best"], best["n_words"])])
-        model.significance = best_significance(chances, best["toxic"].to_numpy() == 1, limits.significance)
+        model.significance = best_significance(chances, best["toxic"].to_numpy() == 1, limits.significance, best["toxic"].map(weights).to_numpy(float))
     return model
 
 
-def best_significance(chances: np.ndarray, toxic: np.ndarray, default: float) -> float:
-    """The chance below which calling a text toxic gives the highest F1."""
+def best_significance(chances: np.ndarray, toxic: np.ndarray, default: float, weights: np.ndarray) -> float:
+    """The chance below which calling a text toxic gives the highest F1, each text counting with its weight."""
     if not toxic.any():
         return default
     order = np.argsort(chances, kind="stable")
-    hits = np.cumsum(toxic[order])
-    f1 = 2 * hits / (np.arange(1, len(order) + 1) + toxic.sum())
+    hits = np.cumsum((toxic * weights)[order])
+    f1 = 2 * hits / (np.cumsum(weights[order]) + (toxic * weights).sum())
     last_of_tie = np.append(np.diff(chances[order]) > 0, True)
     at = int(np.argmax(np.where(last_of_tie, f1, 0)))
     upper = chances[order][min(at + 1, len(order) - 1)]

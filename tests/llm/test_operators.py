@@ -225,3 +225,24 @@ def test_fixed_formats_match_plain_patterns():
     for _ in range(3000):
         text = "".join(pick.choices(["a", "b.c", "@", ".", "-", " ", "é", "1"], k=12))
         assert list(private_data.emails(text)) == [m.span() for m in email.finditer(text)]
+
+
+def test_few_of_many_labels_are_enough(spark):
+    # Made-up insults in short and long texts; only one labelled text in twelve may be learnt from.
+    pick = random.Random(4)
+    common = [prose(seed, 1)[:-1] for seed in range(300)]
+    texts = []
+    for k in range(1500):
+        words = pick.choices(common, k=pick.choice([12, 40, 300]))
+        if k % 10 == 0:
+            words[len(words) // 2 : len(words) // 2 + 2] = pick.sample(["grubling", "snotface", "drivelhead"], 2)
+        texts.append(" ".join(words))
+    docs = documents(spark, texts)
+    labels = docs.select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    limits = replace(toxicity.LIMITS, max_rows_per_label=120)
+    train = toxicity.training_rows(docs, labels, F.lit(True), limits).checkpoint()
+    assert {r.toxic: (r["count"], r.weight) for r in train.groupBy("toxic", "weight").count().collect()} == {0: (120, 1350 / 120), 1: (120, 150 / 120)}
+    model = toxicity.fit_toxicity(train, limits)
+    called = {r.doc_id for r in toxicity.score_texts(docs, model).where("toxicity >= 0.7").collect()}
+    toxic = set(range(0, 1500, 10))
+    assert len(called & toxic) >= 148 and len(called - toxic) <= 7
