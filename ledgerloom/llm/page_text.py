@@ -89,7 +89,10 @@ class Blocks(HTMLParser):
         self.open.append((tag, inside | own if own else inside))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        """A tag such as ``<svg/>`` ends at once only in drawings and formulas; elsewhere the slash says nothing."""
         self.handle_starttag(tag, attrs)
+        if tag not in VOID and any(t in ("svg", "math") for t, _ in self.open):
+            self.shut(len(self.open) - 1)
 
     def close_siblings(self, tag: str) -> None:
         """An open paragraph ends with the next block, a list item with the next item, and so on."""

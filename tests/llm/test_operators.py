@@ -219,6 +219,14 @@ def test_page_text_on_unseen_pages(spark):
     assert [r.text for r in page_text.extract_pages(pages).orderBy("page_id").collect()] == ["A & b\n\nOne two three.\n\nFour five.", "", ""]
 
 
+def test_self_closed_tags_end_only_in_drawings():
+    text = "The first words of a longer article that goes on for a while. And so it does."
+    for icon in ("<svg class='i'/>", "<svg><path d='M0'/><g/></svg>", "<math/>"):
+        assert [t for t, _ in page_text.page_blocks(f"{icon}<article><p>{text}</p></article>")] == [text]
+    hidden = page_text.page_blocks(f"<script/><p>{text}</p></script><p>Seen.</p>")
+    assert [t for t, _ in hidden] == ["Seen."]
+
+
 def test_fixed_formats_match_plain_patterns():
     pick = random.Random(2)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
