@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,5 +42,8 @@ def record_keeping_runs(spark: SparkSession, root: str, out_dir: str | None = No
         "stock": ("stock_moves", lambda part, folder: inventory.apply_movements(spark, table("stock_products"), part, out_dir=folder)),
         "exams": ("exam_calls", lambda part, folder: exams.record_exam_batch(spark, table("subjects"), table("students"), part, out_dir=folder)),
     }
-    runs = [in_runs(spark, table(log), parts, f"{base}/{name}", job).select(F.lit(name).alias("log_name"), "*") for name, (log, job) in jobs.items()]
+    # The logs have nothing to do with each other, so Spark works on their many small jobs side by side.
+    with ThreadPoolExecutor(len(jobs)) as side_by_side:
+        done = side_by_side.map(lambda name: in_runs(spark, table(jobs[name][0]), parts, f"{base}/{name}", jobs[name][1]), jobs)
+        runs = [finished.select(F.lit(name).alias("log_name"), "*") for name, finished in zip(jobs, done)]
     return runs[0].unionByName(runs[1]).unionByName(runs[2])
