@@ -4,9 +4,10 @@ Two texts that share 80 % of their shingles must share one among the first few,
 order. The order here puts rare shingles first. Each rare shingle of a text's prefix is a
 signature of its own. Shingles of the frequent class say little alone: where a text consists
 mostly of them, its prefix is extended and pairs of neighbouring frequent shingles are the
-signatures. Either way no linked pair is missed. Texts that share a signature are compared in
-full, first with the smallest document of each signature and then, only where that leaves
-several groups, with further ones, so large groups of copies take linear work.
+signatures. Either way no linked pair is missed. Texts that share a signature are candidates, first
+with the smallest document of each signature and then, only where that leaves several groups, with
+further ones, so large groups of copies take linear work. A few bits of each set rule out most
+candidates; only the others are compared in full.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.context import run_dir
-from ledgerloom.llm.bit_tables import bit_table, seems_in
+from ledgerloom.llm.bit_tables import bit_table, counted_table, seems_in
 from ledgerloom.llm.columns import present
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.word_hashes import MIX, mixed, word_hashes
@@ -74,48 +75,70 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
     return np.concatenate((rare, mixed(common[:-1] * MIX + common[1:])))
 
 
-def prefix_classes(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Two tables of the shingles in all prefixes: the frequent ones, and those that occur again at all."""
+def parity_bits(shingles: np.ndarray) -> bytes:
+    """One or two bits for each shingle of a set: whether an odd number of shingles falls on the bit.
 
-    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [s[: len(s) - least_shared(len(s)) + 1] for s in shingle_sets(batch["text"].tolist()) if len(s)]
-            yield pd.DataFrame({"shingle": np.concatenate([np.zeros(0, np.uint64), *found]).view(np.int64)})
+    Every bit in which two sets differ takes a shingle that only one of them has.
+    """
+    size = 1 << max(6, len(shingles).bit_length())
+    odd = np.bincount((shingles & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
 
-    counts = docs.select("text").mapInPandas(prefixes, "shingle bigint").groupBy("shingle").count().where("count > 1").checkpoint()
-    total = counts.where(F.col("count") > FREQUENT).agg(F.sum("count")).first()[0] or 0
-    often = counts.where((F.col("count") > FREQUENT) & (F.col("count") > total / MAX_FREQUENT))
-    return bit_table(often, "shingle"), bit_table(counts, "shingle")
 
+def differing_bits(a: bytes, b: bytes) -> int:
+    """In how many bits two sets differ, the longer row of bits folded to the length of the shorter."""
+    short, long = sorted((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)), key=len)
+    return int(np.bitwise_count(short ^ np.bitwise_xor.reduce(long.reshape(-1, len(short)), axis=0)).sum())
 
-def signature_rows(docs: DataFrame, frequent: np.ndarray, again: np.ndarray) -> DataFrame:
-    """sig, whole, doc and n: the signatures of each document that another one may share.
 
-    ``whole`` marks the signature of the entire set, which only equal sets share. Two linked texts
-    have a shingle in common in their prefixes. If no shingle of one's prefix is frequent, that one is
-    a signature of both, so its signatures that stand in no other prefix need not be written out.
+def signature_rows(texts: DataFrame) -> DataFrame:
+    """sig, doc, n and bits: the signatures of each document that another one may share.
+
+    ``bits`` are the parity bits of the set. They stand only with the signature of the entire set,
+    which only equal sets share. Signatures that no other text has are counted, but not written out.
     """
-    tables = docs.sparkSession.sparkContext.broadcast((frequent, again))
+    def prefixes(batch: pd.DataFrame) -> list[np.ndarray]:
+        return [s[: len(s) - least_shared(len(s)) + 1] for s in shingle_sets(batch["text"].tolist()) if len(s)]
+
+    context = texts.sparkSession.sparkContext
+    frequent = context.broadcast(counted_table(texts.select("text"), prefixes, FREQUENT, MAX_FREQUENT))
 
-    def chosen(shingles: np.ndarray) -> np.ndarray:
-        often, repeated = tables.value
-        prefix = shingles[: len(shingles) - least_shared(len(shingles)) + 1]
-        return signatures(shingles, often) if seems_in(often, prefix).any() else prefix[seems_in(repeated, prefix)]
+    def signed(batch: pd.DataFrame) -> list[np.ndarray]:
+        return [signatures(s, frequent.value) for s in shingle_sets(batch["text"].tolist()) if len(s)]
+
+    repeated = context.broadcast(counted_table(texts.select("text"), signed, 1))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            sigs, sizes = [], []
+            sigs, sizes, bits = [np.zeros(0, np.uint64)], [], []
             for s in shingle_sets(batch["text"].tolist()):
-                sigs.append(np.concatenate((whole_signature(s), chosen(s))) if len(s) else np.zeros(0, np.uint64))
-                sizes.append(len(s))
-            counts = [len(s) for s in sigs]
-            whole = np.zeros(sum(counts), bool)
-            whole[(np.cumsum(counts) - counts)[np.array(counts, int) > 0]] = True
+                own = signatures(s, frequent.value) if len(s) else s
+                own = own[seems_in(repeated.value, own)]
+                sigs += [whole_signature(s), own] if len(s) else []
+                sizes.append((len(s), len(own) + 1 if len(s) else 0))
+                bits += [parity_bits(s), *[None] * len(own)] if len(s) else []
+            n, counts = np.array(sizes, int).reshape(-1, 2).T
             yield pd.DataFrame({
-                "sig": np.concatenate([np.zeros(0, np.uint64), *sigs]).view(np.int64), "whole": whole,
-                "doc": np.repeat(batch["doc"].to_numpy(np.int64), counts), "n": np.repeat(sizes, counts)})
+                "sig": np.concatenate(sigs).view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(np.int64), counts),
+                "n": np.repeat(n, counts), "bits": pd.Series(bits, dtype=object)})
+
+    return texts.mapInPandas(sign, "sig bigint, doc bigint, n int, bits binary")
+
+
+def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sets differ in few enough parity bits; no linked pair is lost.
 
-    return docs.mapInPandas(sign, "sig bigint, whole boolean, doc bigint, n int")
+    ``sets`` has doc, n and bits.
+    """
+    def near(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            most = (batch["a_n"] + batch["b_n"]) * (100 - PERCENT)
+            good = [(100 + PERCENT) * differing_bits(x, y) <= m for x, y, m in zip(batch["a_bits"], batch["b_bits"], most.tolist())]
+            yield batch.loc[np.array(good, bool), ["a", "b", "shared"]]
+
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(*[F.col(c).alias(new) for c, new in (("doc", side), ("n", side + "_n"), ("bits", side + "_bits"))]), side)
+    return pairs.mapInPandas(near, "a bigint, b bigint, shared bigint")
 
 
 def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
@@ -135,7 +158,7 @@ def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     return likely.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])
 
 
-def linked_pairs(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
+def linked_pairs(pairs: DataFrame, corpus: DataFrame, folder: str) -> DataFrame:
     """The pairs (a, b) whose texts reach the similarity.
 
     All documents that are paired with the same ``a`` go to the same groups of limited size, each with
@@ -158,17 +181,28 @@ def linked_pairs(pairs: DataFrame, texts: DataFrame, folder: str) -> DataFrame:
             yield batch.loc[good, ["a", "doc"]].rename(columns={"doc": "b"})
 
     width = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    texts = texts_of(wanted.select("doc").distinct(), corpus)
     grouped = texts.join(wanted, "doc").repartition(width, "a", "part").sortWithinPartitions("a", "part", F.desc("leads"))
     return store(grouped.select("a", "doc", "leads", "text").mapInPandas(compare, "a bigint, b bigint"), folder, "links")
 
 
-def regroup(links: DataFrame, buckets: DataFrame, low: int, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The components of all links so far, and the signatures whose members from ``low`` on still lie in several."""
-    groups = connected_components(links)
-    labelled = buckets.drop("group").join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("component", "doc")).drop("component")
-    spread = labelled.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
-    left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
-    return groups, store(labelled.join(left, "sig", "left_semi"), folder, "open-signatures")
+def led_pairs(buckets: DataFrame, low: int, high: int) -> DataFrame:
+    """Pairs of different groups: the documents ranked ``low`` to ``high`` - 1 in a signature, each with all behind it."""
+    lead = buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
+    fits = (F.col("rank") > F.col("lead_rank")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n"))
+    met = buckets.join(lead, "sig").where(fits & (F.col("doc") != F.col("lead_doc")) & (F.col("group") != F.col("lead_group")))
+    return met.groupBy(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).agg(F.count("*").alias("shared"))
+
+
+def with_group(rows: DataFrame, doc: str, groups: DataFrame, name: str) -> DataFrame:
+    """``rows`` with the group of a document, which is its own where it has no links."""
+    known = groups.select(F.col("node").alias(doc), F.col("component").alias(name))
+    return rows.join(known, doc, "left").withColumn(name, F.coalesce(name, doc))
+
+
+def grown_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    return groups if links.isEmpty() else connected_components(links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))))
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -178,33 +212,36 @@ def link_documents(docs: DataFrame) -> DataFrame:
     shingles and are linked with nothing. Rows with the same doc_id are one document, with the links
     of all their texts and the size of the largest; other columns are not read.
     """
-    folder = run_dir(docs.sparkSession, "similar-texts")
+    spark = docs.sparkSession
+    folder = run_dir(spark, "similar-texts")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc"), present(F.col("text")).alias("text"))
-    rows = store(signature_rows(texts, *prefix_classes(texts)), folder, "signatures")
-    wholes = rows.where("whole").groupBy("sig").agg(F.min("doc").alias("first"))
-    copies = store(rows.where("whole").join(wholes, "sig").select("doc", "n", "first"), folder, "copies")
+    rows = store(signature_rows(texts), folder, "signatures")
+    whole = rows.where("bits IS NOT NULL")
+    copies = store(whole.join(whole.groupBy("sig").agg(F.min("doc").alias("first")), "sig").select("doc", "n", "first"), folder, "copies")
     # Of equal sets only the first document is compared with others.
     only_copies = copies.groupBy("doc").agg(F.bool_or(F.col("doc") == F.col("first")).alias("leads")).where("NOT leads").select("doc")
     by_sig = Window.partitionBy("sig")
-    buckets = rows.where("NOT whole").drop("whole").join(only_copies, "doc", "left_anti").withColumns(
+    buckets = rows.where("bits IS NULL").drop("bits").join(only_copies, "doc", "left_anti").withColumns(
         {"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1")
-    buckets = store(buckets.drop("members"), folder, "shared-signatures")
-    compared = store(texts_of(buckets.select("doc").distinct(), texts), folder, "texts")
-
-    # At first each document is only compared with the leading document that it shares most signatures with.
-    first = buckets.join(buckets.where("rank = 1").select("sig", F.col("doc").alias("a"), F.col("n").alias("lead_n")), "sig").where(
-        (F.col("doc") != F.col("a")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n")))
-    best = first.groupBy("doc", "a").count().groupBy(F.col("doc").alias("b")).agg(F.max_by("a", F.struct("count", "a")).alias("a")).select("a", "b")
-    links = linked_pairs(best, compared, f"{folder}/round-1")
+    buckets = store(buckets.drop("members").withColumn("group", F.col("doc")), folder, "shared-signatures")
+
+    groups = spark.createDataFrame([], "node bigint, component bigint")
     low, high = 1, 2
-    groups, buckets = regroup(links, buckets, low, f"{folder}/round-1")
     while not buckets.isEmpty():
-        lead = buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
-        near = (F.col("rank") > F.col("lead_rank")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n"))
-        pairs = buckets.join(lead, "sig").where(near & (F.col("group") != F.col("lead_group"))).select(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).distinct()
-        links = links.unionByName(linked_pairs(pairs, compared, f"{folder}/round-{high}"))
+        near = store(near_pairs(led_pairs(buckets, low, high), whole), folder, f"near-{low}")
+        if not near.isEmpty():
+            # Each document first meets the one that it shares most signatures with. That joins most groups.
+            best = near.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
+            groups = grown_groups(groups, linked_pairs(best, texts, f"{folder}/best-{low}"))
+            apart = with_group(with_group(near.join(best, ["a", "b"], "left_anti"), "a", groups, "a_group"), "b", groups, "b_group")
+            apart = store(apart.where("a_group != b_group").select("a", "b"), folder, f"apart-{low}")
+            if not apart.isEmpty():
+                groups = grown_groups(groups, linked_pairs(apart, texts, f"{folder}/rest-{low}"))
         low, high = high, high + 4 * (high - low)
-        groups, buckets = regroup(links, buckets, low, f"{folder}/round-{low}")
+        buckets = with_group(buckets.drop("group"), "doc", groups, "group")
+        spread = buckets.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
+        left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
+        buckets = store(buckets.join(left, "sig", "left_semi"), folder, f"open-{low}")
 
     joined = copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
     sizes = joined.groupBy("doc").agg(F.max("n").cast("bigint").alias("n"), F.min(F.coalesce("component", "first")).alias("group"))
