@@ -6,11 +6,13 @@ decide by it.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: 2 ** BITS bits are 16 MB, whatever the size of the data.
@@ -86,6 +88,24 @@ def _joined(blocks: DataFrame) -> np.ndarray:
     return table.reshape(-1)
 
 
+class SentTable:
+    """A table that is compressed on its way to the tasks, as most of its bits are often zero."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits = bits
+
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits.tobytes(), 1)
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+
+
+def sent_table(spark: SparkSession, bits: np.ndarray) -> Broadcast:
+    """The table as a broadcast, whose value holds it as ``bits``."""
+    return spark.sparkContext.broadcast(SentTable(bits))
+
+
 def seems_in(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash is in the table, or seems to be."""
     at = (hashes.astype(np.uint64, copy=False) >> np.uint64(64 - BITS)).astype(np.int64)

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.context import run_dir
-from ledgerloom.llm.bit_tables import bit_table, counted_table, seems_in
+from ledgerloom.llm.bit_tables import bit_table, counted_table, seems_in, sent_table
 from ledgerloom.llm.columns import present
 from ledgerloom.llm.components import connected_components
 from ledgerloom.llm.word_hashes import MIX, mixed, word_hashes
@@ -35,19 +35,19 @@ FREQUENT, MAX_FREQUENT = 12, 1 << 20
 #: Documents that are compared with one copy of their leading document in one group.
 GROUP = 500
 IN_WORD = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
-LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def shingle_sets(texts: list[str]) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
-    lowered = (t.lower() if t.isascii() else t.translate(LOWER) for t in texts)
-    for words in word_hashes(lowered, IN_WORD):
+    # In bytes, only A to Z have a lower case.
+    for words in word_hashes((t.encode().lower() for t in texts), IN_WORD):
         size = min(SHINGLE, len(words))
         rows = max(len(words) - size + 1, 0) if size else 0
         whole = np.zeros(rows, np.uint64)
         for k in range(size):
             whole = whole * MIX + words[k : k + rows]
-        yield np.unique(mixed(whole))
+        whole = np.sort(mixed(whole))
+        yield whole[np.diff(whole, prepend=~whole[:1]) != 0]
 
 
 def least_shared(size: int) -> int:
@@ -100,20 +100,20 @@ def signature_rows(texts: DataFrame) -> DataFrame:
     def prefixes(batch: pd.DataFrame) -> list[np.ndarray]:
         return [s[: len(s) - least_shared(len(s)) + 1] for s in shingle_sets(batch["text"].tolist()) if len(s)]
 
-    context = texts.sparkSession.sparkContext
-    frequent = context.broadcast(counted_table(texts.select("text"), prefixes, FREQUENT, MAX_FREQUENT))
+    spark = texts.sparkSession
+    frequent = sent_table(spark, counted_table(texts.select("text"), prefixes, FREQUENT, MAX_FREQUENT))
 
     def signed(batch: pd.DataFrame) -> list[np.ndarray]:
-        return [signatures(s, frequent.value) for s in shingle_sets(batch["text"].tolist()) if len(s)]
+        return [signatures(s, frequent.value.bits) for s in shingle_sets(batch["text"].tolist()) if len(s)]
 
-    repeated = context.broadcast(counted_table(texts.select("text"), signed, 1))
+    repeated = sent_table(spark, counted_table(texts.select("text"), signed, 1))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             sigs, sizes, bits = [np.zeros(0, np.uint64)], [], []
             for s in shingle_sets(batch["text"].tolist()):
-                own = signatures(s, frequent.value) if len(s) else s
-                own = own[seems_in(repeated.value, own)]
+                own = signatures(s, frequent.value.bits) if len(s) else s
+                own = own[seems_in(repeated.value.bits, own)]
                 sigs += [whole_signature(s), own] if len(s) else []
                 sizes.append((len(s), len(own) + 1 if len(s) else 0))
                 bits += [parity_bits(s), *[None] * len(own)] if len(s) else []
@@ -148,11 +148,11 @@ def texts_of(wanted: DataFrame, texts: DataFrame) -> DataFrame:
     shuffled.
     """
     place = F.xxhash64("doc")
-    sent = texts.sparkSession.sparkContext.broadcast(bit_table(wanted.select(place.alias("at")), "at"))
+    sent = sent_table(texts.sparkSession, bit_table(wanted.select(place.alias("at")), "at"))
 
     def keep(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            yield batch.loc[seems_in(sent.value, batch["at"].to_numpy(np.int64)), ["doc", "text"]]
+            yield batch.loc[seems_in(sent.value.bits, batch["at"].to_numpy(np.int64)), ["doc", "text"]]
 
     likely = texts.withColumn("at", place).mapInPandas(keep, "doc bigint, text string")
     return likely.join(wanted, "doc", "left_semi").dropDuplicates(["doc"])

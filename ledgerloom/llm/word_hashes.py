@@ -21,15 +21,15 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def word_hashes(texts: Iterable[str], in_word: np.ndarray) -> Iterator[np.ndarray]:
+def word_hashes(texts: Iterable[str | bytes], in_word: np.ndarray) -> Iterator[np.ndarray]:
     """The 64-bit hash of every word of each text; ``in_word`` says which bytes belong to words.
 
-    A line feed must not. Upper and lower case differ.
+    A line feed must not. Upper and lower case differ. Texts may be given as UTF-8 bytes.
     """
     chunk: list[bytes] = []
     held = 0
     for text in texts:
-        chunk.append(text.encode())
+        chunk.append(text if isinstance(text, bytes) else text.encode())
         held += len(chunk[-1]) + 1
         if held >= CHUNK:
             yield from _chunk_hashes(chunk, in_word)
