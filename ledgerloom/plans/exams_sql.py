@@ -100,3 +100,12 @@ SELECT student_id, count(*) AS subject_count, CAST(sum(best) AS DECIMAL(20,2)) A
   rank() OVER (ORDER BY sum(best) DESC) AS merit_rank
 FROM best GROUP BY student_id
 """
+
+STALE_GRADES_SQL = _DECIDED + f"""
+SELECT result_id, student_id, subject_id, marks_obtained, grade, due_grade,
+  CASE WHEN due_grade = 'F' THEN 'missing' WHEN grade = 'F' THEN 'unfounded' END AS notice_error
+FROM (
+  SELECT *, {_GRADE} AS due_grade
+  FROM (SELECT fin.*, marks_obtained AS marks, max_marks FROM fin JOIN subjects USING (subject_id) WHERE max_marks IS DISTINCT FROM 0))
+WHERE grade <> due_grade
+"""

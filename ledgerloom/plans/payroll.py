@@ -82,6 +82,23 @@ def surviving_payslips(issued: DataFrame) -> DataFrame:
     )
 
 
+def due_reruns(employees: DataFrame, calls: DataFrame, issued: DataFrame) -> DataFrame:
+    """Employees whom a raise left without any payslip, with what repeating their last run would give.
+
+    The repeated run has the percentage and bonus of the last one, and the salary after all raises."""
+    last = issued.groupBy("employee_id").agg(
+        F.max_by(F.struct("seq", "deleted_by_seq", "net_salary"), "seq").alias("last"), F.count_if(F.col("deleted_by_seq").isNull()).alias("surviving"))
+    lost = last.where("surviving = 0").select(
+        "employee_id", F.col("last.seq").alias("run_seq"), F.col("last.deleted_by_seq").alias("reset_seq"), F.col("last.net_salary").alias("old_net_salary"))
+    terms = calls.select(F.col("seq").alias("run_seq"), "hra_pct", "bonus")
+    now = employees_updated(employees, calls).select("employee_id", "basic_salary")
+    basic, bonus = F.col("basic_salary"), F.col("bonus")
+    hra, tax = house_rent_allowance(basic, F.col("hra_pct")), payroll_tax(basic)
+    return lost.join(terms, "run_seq").join(now, "employee_id").select(
+        "employee_id", "run_seq", "reset_seq", "old_net_salary", "basic_salary", hra.alias("hra"), bonus.cast(AMOUNT).alias("bonus"),
+        tax.alias("tax"), net_salary(basic, hra, bonus, tax).alias("net_salary"))
+
+
 def salary_changes(replayed: DataFrame, actor: str, first_id: int = 1) -> DataFrame:
     """One audit row per raise of a known employee: old and new salary, time and user."""
     raises = replayed.where(F.col("call_type") == "RAISE").select(
@@ -241,6 +258,12 @@ def payslips_issued(spark: SparkSession, root: str) -> DataFrame:
     return _issued(spark, root)[1]
 
 
+def payroll_reruns(spark: SparkSession, root: str) -> DataFrame:
+    """Salary runs to repeat, because a later raise deleted all payslips of the employee."""
+    employees, calls = _inputs(spark, root)
+    return due_reruns(employees, calls, issued_payslips(replayed_calls(employees, calls)))
+
+
 def salary_audit(spark: SparkSession, root: str, actor="default", out_dir: str | None = None) -> DataFrame:
     """Salary audit rows of all raises of known employees, appended to the audit table."""
     employees, calls = _inputs(spark, root)

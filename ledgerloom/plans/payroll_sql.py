@@ -87,3 +87,16 @@ FROM issued
 UNION ALL
 SELECT seq, '⚠ Payroll reset for Employee ID ' || employee_id FROM f WHERE call_type = 'RAISE'
 """
+
+PAYROLL_RERUNS_SQL = _REPLAYED + """,
+lost AS (
+  SELECT employee_id, max(seq) AS run_seq FROM issued GROUP BY employee_id HAVING count(*) = count(deleted_by_seq)),
+raised AS (
+  SELECT employee_id, arg_max({'s': basic_salary}, seq) AS last FROM payroll_calls WHERE call_type = 'RAISE' GROUP BY employee_id),
+again AS (
+  SELECT lost.employee_id, run_seq, i.deleted_by_seq AS reset_seq, i.net_salary AS old_net_salary, raised.last.s AS basic_salary,
+    CAST(raised.last.s * c.hra_pct * 0.01 AS DECIMAL(20,8)) AS hra, CAST(c.bonus AS DECIMAL(20,8)) AS bonus,
+    CAST(CASE WHEN raised.last.s <= 50000 THEN raised.last.s * 0.10 ELSE raised.last.s * 0.20 END AS DECIMAL(20,8)) AS tax
+  FROM lost JOIN issued i ON i.seq = run_seq JOIN payroll_calls c ON c.seq = run_seq JOIN raised ON raised.employee_id = lost.employee_id)
+SELECT *, CAST(CAST(basic_salary AS DECIMAL(20,8)) + hra + bonus - tax AS DECIMAL(20,8)) AS net_salary FROM again
+"""
