@@ -5,7 +5,8 @@ Aho-Corasick automaton over the vocabulary lists the tokens that end at each pos
 the last token is the one that can stand behind the last token of the prefix before it, which a
 test of the two tokens' edges decides without merging anything. Back-pointers then give the ids.
 
-Words repeat, so each Python worker remembers the ids of words it has seen, up to a fixed number.
+Words repeat, so each Python worker remembers the ids of words it has seen lately, up to a fixed
+number.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from ledgerloom.sources.tables import read_table
 
 #: How byte-level vocabularies cut a text into words before merging.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: Words a worker remembers before it starts afresh, and the longest one worth remembering.
+#: Words a worker remembers before it forgets those not seen for as long, and the longest one worth remembering.
 REMEMBERED_WORDS, REMEMBERED_LENGTH = 300_000, 48
 NEVER = 1 << 62
 
@@ -66,6 +67,10 @@ class Vocabulary:
         self.special = {s: struct.pack("<I", i) for s, i in special.items()}
         self.bytes_of |= {i: s.encode() for s, i in special.items()}
         self.special_cut = regex.compile("(" + "|".join(map(regex.escape, sorted(special, key=len, reverse=True))) + ")") if special else None
+        tokens = [self.bytes_of.get(i, b"") for i in range(max(self.bytes_of) + 1)]
+        self.token_bytes = np.frombuffer(b"".join(tokens), np.uint8)
+        self.token_sizes = np.array([len(t) for t in tokens])
+        self.token_starts = np.cumsum(self.token_sizes) - self.token_sizes
         self.fits: dict[tuple[int, int], bool] = {}
         self.edges: tuple[dict, dict] = ({}, {})
         self.words = _Remembered(self)
@@ -102,10 +107,17 @@ class Vocabulary:
         """Ids of one word as little-endian 32-bit integers."""
         raw = word.encode().decode("latin-1")
         last: list[tuple[int, int] | None] = [None] * (len(raw) + 1)
-        for end, (token, length) in self.automaton.iter(raw):
-            start = end + 1 - length
-            if last[end + 1] is None and (not start or (before := last[start]) and self.can_follow(before[0], token)):
-                last[end + 1] = (token, length)
+        fits = self.fits
+        for end, found in self.automaton.iter(raw):
+            if last[end + 1] is None:
+                start = end + 1 - found[1]
+                if start:
+                    if (before := last[start]) is None:
+                        continue
+                    fit = fits.get((before[0], found[0]))
+                    if not (self.can_follow(before[0], found[0]) if fit is None else fit):
+                        continue
+                last[end + 1] = found
         ids, at = [], len(raw)
         while at:
             token, length = last[at]
@@ -122,19 +134,28 @@ class Vocabulary:
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids, special tokens included."""
-        return b"".join(map(self.bytes_of.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
+        tokens = np.frombuffer(ids, "<u4")
+        sizes = self.token_sizes[tokens]
+        before = np.cumsum(sizes) - sizes
+        at = np.repeat(self.token_starts[tokens] - before, sizes) + np.arange(sizes.sum())
+        return self.token_bytes[at].tobytes().decode("utf-8", "replace")
 
 
 class _Remembered(dict):
-    """Ids of the words seen so far, worked out on first use."""
+    """Ids of the words seen lately, worked out on first use.
+
+    When it is full, its words become the older ones. Of these, only those seen again stay.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.vocabulary.encode_word(word)
+        ids = self.older.get(word) or self.vocabulary.encode_word(word)
         if len(word) <= REMEMBERED_LENGTH:
             if len(self) >= REMEMBERED_WORDS:
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
