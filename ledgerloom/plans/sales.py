@@ -30,6 +30,7 @@ from ledgerloom.functions.json_fields import (
 )
 from ledgerloom.functions.numbers import rounded_ratio
 from ledgerloom.functions.rules import value_segment
+from ledgerloom.operators.joins import crowded_keys, spread_join
 from ledgerloom.sources.feeds import FEEDS, LINE_COLUMNS, all_feed_lines, feed_lines, malformed, with_parsed
 from ledgerloom.sources.tables import store, write_table
 
@@ -164,20 +165,32 @@ def staging_checks(customers: DataFrame, transactions: DataFrame, products: Data
 
 def sales_fact(transactions: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Quantity, revenue and distinct transactions per date, customer, product, category and
-    country. Inner joins drop NULL and unknown keys; repeated dimension rows multiply sums.
-    The join on the hot customer key is left to AQE's skew-join split."""
-    t = transactions.select(
-        "transaction_id", "customer_id", "product_id", "quantity", "transaction_total", "transaction_date"
+    country. NULL and unknown keys drop out; repeated dimension rows multiply sums.
+
+    Lines are summed per date, customer and product first and stored, so that the customers and
+    products with most of the sales can be told and dealt over many tasks in the joins. A customer
+    staged k times with a country, and a product m times with a category, count each sum k * m times.
+    """
+    sums = (
+        transactions.where(F.col("customer_id").isNotNull() & F.col("product_id").isNotNull())
+        .groupBy(F.col("transaction_date").alias("sales_date"), "customer_id", "product_id")
+        .agg(
+            F.sum("quantity").alias("_quantity"),
+            F.sum("transaction_total").alias("_sales"),
+            F.count_distinct("transaction_id").alias("transaction_count"),
+        )
     )
-    c = customers.select("customer_id", "country")
-    p = products.select("product_id", "category")
-    joined = t.join(c, "customer_id", "inner").join(p, "product_id", "inner")
-    return joined.groupBy(
-        F.col("transaction_date").alias("sales_date"), "customer_id", "product_id", "category", "country"
-    ).agg(
-        F.sum("quantity").cast("bigint").alias("quantity_sold"),
-        F.sum("transaction_total").cast(TOTAL).alias("total_sales"),
-        F.count_distinct("transaction_id").alias("transaction_count"),
+    sums = store(sums, run_dir(transactions.sparkSession, "sales-fact"), "sums")
+    countries = customers.groupBy("customer_id", "country").agg(F.count(F.lit(1)).alias("_k"))
+    categories = products.groupBy("product_id", "category").agg(F.count(F.lit(1)).alias("_m"))
+    busy_customers, busy_products = crowded_keys(sums, "customer_id"), crowded_keys(sums, "product_id")
+    joined = spread_join(spread_join(sums, countries, "customer_id", busy_customers), categories, "product_id", busy_products)
+    copies = F.col("_k") * F.col("_m")
+    return joined.select(
+        "sales_date", "customer_id", "product_id", "category", "country",
+        (F.col("_quantity") * copies).cast("bigint").alias("quantity_sold"),
+        (F.col("_sales") * copies).cast(TOTAL).alias("total_sales"),
+        "transaction_count",
     )
 
 
