@@ -198,18 +198,18 @@ def customer_summary(customers: DataFrame, transactions: DataFrame) -> DataFrame
     """Lifetime transactions, value and last purchase per customer version; customers who never
     bought are kept with 0, NULL, NULL.
 
-    Transactions are reduced to one row per customer first (partial aggregation, so the hot
-    customer costs nothing extra), then joined to the customer versions. A version staged k
-    times pairs with every line k times, so its value is k times the customer's line total.
+    Transactions are reduced to one row per customer first, then joined to the customer versions.
+    They are summed per transaction before that, as counting the distinct transactions of a customer
+    in one step would gather all of them in one task. A version staged k times pairs with every line
+    k times, so its value is k times the customer's line total.
     """
-    per_customer = (
+    per_transaction = (
         transactions.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count_distinct("transaction_id").alias("_txns"),
-            F.sum("transaction_total").alias("_value"),
-            F.max("transaction_date").alias("_last"),
-        )
+        .groupBy("customer_id", "transaction_id")
+        .agg(F.sum("transaction_total").alias("_value"), F.max("transaction_date").alias("_last"))
+    )
+    per_customer = per_transaction.groupBy("customer_id").agg(
+        F.count("transaction_id").alias("_txns"), F.sum("_value").alias("_value"), F.max("_last").alias("_last")
     )
     versions = customers.groupBy("customer_id", "name", "email", "country", "created_at").agg(
         F.count(F.lit(1)).alias("_copies")

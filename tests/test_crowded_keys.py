@@ -43,6 +43,16 @@ def test_sales_fact_counts_every_copy_of_a_busy_customer(spark, shuffled_joins):
     assert "_part" in plan(fact)
 
 
+def test_transactions_of_a_busy_customer_are_counted_in_several_tasks(spark):
+    t = spark.createDataFrame([(n // 3, 1, "2.00", "2024-03-01") for n in range(30)] + [(None, 1, "1.00", "2024-03-02")], "transaction_id long, customer_id long, total string, day string").select(
+        "transaction_id", "customer_id", F.col("total").cast("decimal(20,2)").alias("transaction_total"), F.col("day").cast("date").alias("transaction_date"))
+    c = spark.createDataFrame([(1, "Ida", None, "NO", None)], "customer_id long, name string, email string, country string, created_at timestamp_ntz")
+    summary = sales.customer_summary(c, t)
+    row = summary.first()
+    assert (row.lifetime_transactions, str(row.lifetime_value), str(row.last_purchase_date)) == (10, "61.00", "2024-03-02")
+    assert re.search(r"hashpartitioning\(customer_id#\d+L, transaction_id#\d+L", plan(summary))
+
+
 def plan(df) -> str:
     text = io.StringIO()
     with contextlib.redirect_stdout(text):
