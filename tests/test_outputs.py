@@ -33,3 +33,16 @@ def test_report_files_round_trip(spark, data_dir, scratch):
         with open(files[0], encoding="utf-8") as fh:
             assert fh.read().split("\n")[:-1] == want
     assert lines.where(F.col("line_no") == 1).count() == len(expected)
+
+
+def test_report_keeps_its_file_name(spark, scratch):
+    """A repeated task replaces the file of a report instead of adding one; reports of an earlier run go."""
+    old = spark.createDataFrame([(7, 1, "old")], "k int, line_no int, line string")
+    new = spark.createDataFrame([(1, 2, "zweite Zeile: ü"), (1, 1, None), (2, 1, ""), (None, 1, "a\tb")], old.schema)
+    for lines in (old, new):
+        counts = {r.report_key: r.line_count for r in write_report_files(lines, "k", f"{scratch}/files").collect()}
+    assert counts == {1: 2, 2: 1, None: 1}
+    texts = {r.report_key: r.value for r in spark.read.text(f"{scratch}/files", wholetext=True).collect()}
+    assert texts == {1: "\nzweite Zeile: ü\n", 2: "\n", None: "a\tb\n"}
+    files = {os.path.basename(f) for f in glob.glob(f"{scratch}/files/*/*")}
+    assert files == {"part-00000.txt"}
