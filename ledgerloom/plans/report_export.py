@@ -1,8 +1,7 @@
 """Writing every printable report as one ordered UTF-8 text file per report.
 
-Lines are repartitioned by report key and sorted by line number inside each task, then written
-with ``partitionBy``: every report lands in its own folder as a single file with its lines in
-order. Line counts come from the stored lines that the files are written from.
+Lines are repartitioned by report key and sorted by line number inside each task, then written:
+every report lands in its own folder as a single file with its lines in order. Line counts come from the stored lines that the files are written from.
 """
 
 from __future__ import annotations
