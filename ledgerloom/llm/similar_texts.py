@@ -5,9 +5,10 @@ order. The order here puts rare shingles first. Each rare shingle of a text's pr
 signature of its own. Shingles of the frequent class say little alone: where a text consists
 mostly of them, its prefix is extended and pairs of neighbouring frequent shingles are the
 signatures. Either way no linked pair is missed. Texts that share a signature are candidates, first
-with the smallest document of each signature and then, only where that leaves several groups, with
-further ones, so large groups of copies take linear work. A few bits of each set rule out most
-candidates; only the others are compared in full.
+with the one that has the fewest shingles of its own, as most others are near it, and then only with
+those that stayed outside the largest group of the signature. So large groups of near copies take
+little more than linear work. The rare shingles that a text shares with no candidate, and then a few
+bits of each set, rule out most candidates; only the others are compared in full.
 """
 
 from __future__ import annotations
@@ -29,9 +30,13 @@ from ledgerloom.sources.tables import read_table, store
 SHINGLE = 5
 #: Linked texts have 100 * shared >= PERCENT * all of their shingles.
 PERCENT = 80
-#: A shingle in more prefixes than this is frequent. The threshold rises with the corpus, so that
-#: there are never more than MAX_FREQUENT of them.
-FREQUENT, MAX_FREQUENT = 12, 1 << 20
+#: A shingle in more texts than this is frequent. Of more than MAX_FREQUENT such shingles, those in
+#: the most texts are.
+FREQUENT, MAX_FREQUENT = 12, 1 << 23
+#: Each time that the texts of a signature stay in several groups, so many times more of them are compared.
+MORE = 16
+#: Documents whose signatures a task holds at once.
+SIGNED = 1000
 #: Documents that are compared with one copy of their leading document in one group.
 GROUP = 500
 IN_WORD = np.array([b != 0x20 and not 0x09 <= b <= 0x0D for b in range(256)])
@@ -61,18 +66,30 @@ def whole_signature(shingles: np.ndarray) -> np.ndarray:
     return mixed(parts[0] + mixed(parts[1]) + mixed(mixed(parts[2])))
 
 
-def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-    """The signatures of a set under a table of frequent classes; linked sets have one in common."""
-    prefix = len(shingles) - least_shared(len(shingles)) + 1
+def bounded_signatures(shingles: np.ndarray, frequent: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
+    """The signatures of a set under a table of frequent classes; linked sets have one in common.
+
+    With each comes the most shingles that the set shares with another one if this is the first
+    signature in common, as no rare shingle before it is shared then. Last comes the number of all
+    rare shingles.
+    """
+    size = len(shingles)
+    prefix = size - least_shared(size) + 1
     often = seems_in(frequent, shingles)
-    rare = shingles[~often][:prefix]
-    if len(rare) == prefix:
-        return rare
+    rare = shingles[~often]
+    if len(rare) >= prefix:
+        return rare[:prefix], size - np.arange(prefix), len(rare)
     # All shared shingles may be frequent. At most a quarter as many others lie between them, so
     # two shared neighbours stand among the first two fifths.
     common = shingles[often]
     common = common[: 2 * len(common) // 5 + 3]
-    return np.concatenate((rare, mixed(common[:-1] * MIX + common[1:])))
+    found = np.concatenate((rare, mixed(common[:-1] * MIX + common[1:])))
+    return found, size - np.minimum(np.arange(len(found)), len(rare)), len(rare)
+
+
+def signatures(shingles: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """The signatures alone."""
+    return bounded_signatures(shingles, frequent)[0]
 
 
 def parity_bits(shingles: np.ndarray) -> bytes:
@@ -92,37 +109,43 @@ def differing_bits(a: bytes, b: bytes) -> int:
 
 
 def signature_rows(texts: DataFrame) -> DataFrame:
-    """sig, doc, n and bits: the signatures of each document that another one may share.
+    """sig, doc, n, most, rare and bits: the signatures of each document that another one may share.
 
+    ``most`` and ``rare`` are what ``bounded_signatures`` gives with each.
     ``bits`` are the parity bits of the set. They stand only with the signature of the entire set,
     which only equal sets share. Signatures that no other text has are counted, but not written out.
     """
-    def prefixes(batch: pd.DataFrame) -> list[np.ndarray]:
-        return [s[: len(s) - least_shared(len(s)) + 1] for s in shingle_sets(batch["text"].tolist()) if len(s)]
+    def shingles(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (s for s in shingle_sets(batch["text"].tolist()) if len(s))
 
     spark = texts.sparkSession
-    frequent = sent_table(spark, counted_table(texts.select("text"), prefixes, FREQUENT, MAX_FREQUENT))
+    frequent = sent_table(spark, counted_table(texts.select("text"), shingles, FREQUENT, MAX_FREQUENT))
 
-    def signed(batch: pd.DataFrame) -> list[np.ndarray]:
-        return [signatures(s, frequent.value.bits) for s in shingle_sets(batch["text"].tolist()) if len(s)]
+    def signed(batch: pd.DataFrame) -> Iterator[np.ndarray]:
+        return (signatures(s, frequent.value.bits) for s in shingles(batch))
 
     repeated = sent_table(spark, counted_table(texts.select("text"), signed, 1))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            sigs, sizes, bits = [np.zeros(0, np.uint64)], [], []
+        for batch in (whole[k : k + SIGNED] for whole in batches for k in range(0, len(whole), SIGNED)):
+            sigs, most, sizes, bits = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [], []
             for s in shingle_sets(batch["text"].tolist()):
-                own = signatures(s, frequent.value.bits) if len(s) else s
-                own = own[seems_in(repeated.value.bits, own)]
-                sigs += [whole_signature(s), own] if len(s) else []
-                sizes.append((len(s), len(own) + 1 if len(s) else 0))
-                bits += [parity_bits(s), *[None] * len(own)] if len(s) else []
-            n, counts = np.array(sizes, int).reshape(-1, 2).T
+                if not len(s):
+                    sizes.append((0, 0, 0))
+                    continue
+                own, shared, rare = bounded_signatures(s, frequent.value.bits)
+                again = seems_in(repeated.value.bits, own)
+                own, shared = own[again], shared[again]
+                sigs += [whole_signature(s), own]
+                most += [np.array([len(s)]), shared]
+                sizes.append((len(s), rare, len(own) + 1))
+                bits += [parity_bits(s), *[None] * len(own)]
+            n, rare, counts = np.array(sizes, int).reshape(-1, 3).T
             yield pd.DataFrame({
                 "sig": np.concatenate(sigs).view(np.int64), "doc": np.repeat(batch["doc"].to_numpy(np.int64), counts),
-                "n": np.repeat(n, counts), "bits": pd.Series(bits, dtype=object)})
+                "n": np.repeat(n, counts), "most": np.concatenate(most), "rare": np.repeat(rare, counts), "bits": pd.Series(bits, dtype=object)})
 
-    return texts.mapInPandas(sign, "sig bigint, doc bigint, n int, bits binary")
+    return texts.mapInPandas(sign, "sig bigint, doc bigint, n int, most int, rare int, bits binary")
 
 
 def near_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -186,11 +209,22 @@ def linked_pairs(pairs: DataFrame, corpus: DataFrame, folder: str) -> DataFrame:
     return store(grouped.select("a", "doc", "leads", "text").mapInPandas(compare, "a bigint, b bigint"), folder, "links")
 
 
-def led_pairs(buckets: DataFrame, low: int, high: int) -> DataFrame:
-    """Pairs of different groups: the documents ranked ``low`` to ``high`` - 1 in a signature, each with all behind it."""
-    lead = buckets.where((F.col("rank") >= low) & (F.col("rank") < high)).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "rank", "group")])
-    fits = (F.col("rank") > F.col("lead_rank")) & (100 * F.least("n", "lead_n") >= PERCENT * F.greatest("n", "lead_n"))
-    met = buckets.join(lead, "sig").where(fits & (F.col("doc") != F.col("lead_doc")) & (F.col("group") != F.col("lead_group")))
+def open_buckets(rows: DataFrame) -> DataFrame:
+    """The rows of signatures whose documents are in several groups, ranked within each signature.
+
+    Documents of small groups come first, so that those of the largest one hardly need to lead, and
+    of equally large groups those with few rare shingles.
+    """
+    by_sig = Window.partitionBy("sig")
+    counted = rows.withColumn("members", F.count("*").over(by_sig)).withColumn("alike", F.count("*").over(Window.partitionBy("sig", "group")))
+    return counted.where("alike < members").withColumn("rank", F.row_number().over(by_sig.orderBy("alike", "rare", "doc"))).drop("members", "alike")
+
+
+def led_pairs(buckets: DataFrame, leaders: int) -> DataFrame:
+    """Pairs of different groups that may be linked: the first documents of a signature, each with all behind it."""
+    lead = buckets.where(F.col("rank") <= leaders).select("sig", *[F.col(c).alias("lead_" + c) for c in ("doc", "n", "most", "rank", "group")])
+    fits = (100 + PERCENT) * F.least("most", "lead_most") >= PERCENT * (F.col("n") + F.col("lead_n"))
+    met = buckets.join(lead, "sig").where(fits & (F.col("rank") > F.col("lead_rank")) & (F.col("group") != F.col("lead_group")))
     return met.groupBy(F.col("lead_doc").alias("a"), F.col("doc").alias("b")).agg(F.count("*").alias("shared"))
 
 
@@ -220,28 +254,25 @@ def link_documents(docs: DataFrame) -> DataFrame:
     copies = store(whole.join(whole.groupBy("sig").agg(F.min("doc").alias("first")), "sig").select("doc", "n", "first"), folder, "copies")
     # Of equal sets only the first document is compared with others.
     only_copies = copies.groupBy("doc").agg(F.bool_or(F.col("doc") == F.col("first")).alias("leads")).where("NOT leads").select("doc")
-    by_sig = Window.partitionBy("sig")
-    buckets = rows.where("bits IS NULL").drop("bits").join(only_copies, "doc", "left_anti").withColumns(
-        {"rank": F.row_number().over(by_sig.orderBy("doc")), "members": F.count("*").over(by_sig)}).where("members > 1")
-    buckets = store(buckets.drop("members").withColumn("group", F.col("doc")), folder, "shared-signatures")
+    buckets = rows.where("bits IS NULL").drop("bits").join(only_copies, "doc", "left_anti")
+    buckets = store(open_buckets(buckets.withColumn("group", F.col("doc"))), folder, "shared-signatures")
 
     groups = spark.createDataFrame([], "node bigint, component bigint")
-    low, high = 1, 2
+    leaders = 1
     while not buckets.isEmpty():
-        near = store(near_pairs(led_pairs(buckets, low, high), whole), folder, f"near-{low}")
+        near = store(near_pairs(led_pairs(buckets, leaders), whole), folder, f"near-{leaders}")
         if not near.isEmpty():
             # Each document first meets the one that it shares most signatures with. That joins most groups.
             best = near.groupBy("b").agg(F.max_by("a", F.struct("shared", "a")).alias("a"))
-            groups = grown_groups(groups, linked_pairs(best, texts, f"{folder}/best-{low}"))
+            groups = grown_groups(groups, linked_pairs(best, texts, f"{folder}/best-{leaders}"))
             apart = with_group(with_group(near.join(best, ["a", "b"], "left_anti"), "a", groups, "a_group"), "b", groups, "b_group")
-            apart = store(apart.where("a_group != b_group").select("a", "b"), folder, f"apart-{low}")
+            apart = store(apart.where("a_group != b_group").select("a", "b"), folder, f"apart-{leaders}")
             if not apart.isEmpty():
-                groups = grown_groups(groups, linked_pairs(apart, texts, f"{folder}/rest-{low}"))
-        low, high = high, high + 4 * (high - low)
-        buckets = with_group(buckets.drop("group"), "doc", groups, "group")
-        spread = buckets.groupBy("sig").agg(F.min("group").alias("one"), F.max("group").alias("other"), F.max("rank").alias("last"))
-        left = spread.where((F.col("one") != F.col("other")) & (F.col("last") > low)).select("sig")
-        buckets = store(buckets.join(left, "sig", "left_semi"), folder, f"open-{low}")
+                groups = grown_groups(groups, linked_pairs(apart, texts, f"{folder}/rest-{leaders}"))
+        # The leaders have met all others of their signatures.
+        behind = with_group(buckets.where(F.col("rank") > leaders).drop("group", "rank"), "doc", groups, "group")
+        buckets = store(open_buckets(behind), folder, f"open-{leaders}")
+        leaders *= MORE
 
     joined = copies.join(groups.withColumnRenamed("node", "first"), "first", "left")
     sizes = joined.groupBy("doc").agg(F.max("n").cast("bigint").alias("n"), F.min(F.coalesce("component", "first")).alias("group"))

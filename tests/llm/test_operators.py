@@ -130,6 +130,15 @@ def test_linked_sets_always_share_a_signature():
         assert np.intersect1d(similar_texts.signatures(a, table), similar_texts.signatures(np.sort(keep), table)).size
 
 
+def test_near_copies_with_many_words_of_their_own_are_no_candidates(spark):
+    # Every tenth word is changed, and with it half of the shingles; all other shingles are in most texts.
+    base, texts = prose(4, 300).split(), []
+    for k in range(60):
+        texts.append(" ".join(f"own{k}x{i}" if i % 10 == k % 10 else word for i, word in enumerate(base)))
+    rows = similar_texts.signature_rows(documents(spark, texts).selectExpr("doc_id AS doc", "text"))
+    assert rows.where("bits IS NULL").groupBy("sig").count().where("count > 1").count() == 0
+
+
 def test_components_of_chains(spark):
     links = [(i, i + 1) for i in range(10, 40)] + [(3, 99), (99, 4), (4, 4)]
     got = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
