@@ -135,3 +135,18 @@ def test_ids_and_prices_are_typed_strictly(spark):
     got = staged_transactions(df, T0).orderBy("line_no").collect()
     assert [(r.transaction_id, r.customer_id, r.product_id, r.unit_price) for r in got][0] == (None, None, 8, None)
     assert (got[1].transaction_id, got[1].transaction_total) == (5, None)
+
+
+def test_many_files_are_listed_in_few_tasks(spark, scratch):
+    from ledgerloom.streaming.files import LISTING_TASKS
+
+    os.makedirs(f"{scratch}/in")
+    for k in range(60):
+        with open(f"{scratch}/in/{k}.json", "w", encoding="utf-8") as f:
+            f.write('{"product_id": 1}\n')
+    stream = start_feed_landing(spark, f"{scratch}/in/*.json", scratch, f"{scratch}/raw", f"{scratch}/ck")
+    stream.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(stream.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert spark.read.parquet(f"{scratch}/raw").count() == 60
+    assert stages and max(s.numTasks for s in stages if s) <= LISTING_TASKS * spark.sparkContext.defaultParallelism
