@@ -66,10 +66,11 @@ def _contributions(batch: DataFrame, customers: DataFrame, products: DataFrame)
 
 def _by_day(df: DataFrame) -> DataFrame:
     """One task per group of days, several per core, so each day gets one file per write and
-    the files are written in parallel."""
+    the files are written in parallel. Rows that are grouped by day already would stay in the few
+    tasks that did so if they were dealt by the day itself and not by its hash."""
     spark = df.sparkSession
     n = max(4 * spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return df.repartition(n, "sales_date")
+    return df.repartition(n, F.xxhash64("sales_date"))
 
 
 def _refresh_days(spark: SparkSession, state_dir: str, touched: DataFrame, batch_id: int) -> None:

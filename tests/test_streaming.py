@@ -150,3 +150,15 @@ def test_many_files_are_listed_in_few_tasks(spark, scratch):
     stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup(str(stream.runId)) for s in tracker.getJobInfo(job).stageIds]
     assert spark.read.parquet(f"{scratch}/raw").count() == 60
     assert stages and max(s.numTasks for s in stages if s) <= LISTING_TASKS * spark.sparkContext.defaultParallelism
+
+
+def test_days_are_written_in_parallel(spark):
+    from ledgerloom.streaming.daily_sales import _by_day
+
+    width = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "32")
+    try:
+        days = spark.range(400).select(F.date_add(F.lit(dt.date(2024, 1, 1)), F.col("id").cast("int")).alias("sales_date")).groupBy("sales_date").count()
+        assert _by_day(days).select(F.spark_partition_id()).distinct().count() > 16
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", width)
